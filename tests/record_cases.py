@@ -106,3 +106,15 @@ CASES: list[tuple[str, object]] = [
     (_line(text='"text":"\\ud83d"'), {"text": "?"}),
     (_line(text='"text":"a\tb"'), "malformed"),
 ]
+
+# Numbers written with an exponent keep the value as written.
+CASES += [
+    (_line(id_='"id":1.8967482807342922e+18'), {"tweetId": 1896748280734292200}),
+    (_line(id_='"id":1.896750032418263e+18'), {"tweetId": 1896750032418263000}),
+    (_line(id_='"id":-2.5E2'), {"tweetId": -250}),
+    (_line(id_='"id":1.5e300'), "invalid_id"),
+    (_line(id_='"id":NaN'), "invalid_id"),
+    (_line(ts='"timestamp_ms":1.7145e12'), {"timestampMs": 1714500000000}),
+    (_line(id_='"id":"n/a"'), "invalid_id"),
+    (_line(text='"text":{"full_text":"hola"}'), "invalid_text"),
+]

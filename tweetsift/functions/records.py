@@ -1,7 +1,7 @@
 """Column expressions that decode one raw JSON line into tweet fields.
 
 Everything here is a built-in Spark expression, so decoding runs inside the
-JVM under whole-stage code generation and no row ever reaches Python.
+JVM and no row ever reaches Python.
 
 How a line is read:
 
@@ -15,9 +15,15 @@ How a line is read:
   non-NULL variant. That separates ``missing_<key>`` from ``invalid_<key>``.
 * Integers convert from JSON numbers (fractions truncate toward zero) and
   from strings of decimal digits with an optional sign; anything else, or a
-  value beyond 64 bits, is invalid.
+  value beyond 64 bits, is invalid. A number written with an exponent is
+  read exactly as written, not through the nearest double.
 * Strings convert from JSON strings, numbers and booleans; objects, arrays
   and JSON ``null`` are invalid.
+
+Decoding is split in three steps so that every costly expression runs once
+per line: :func:`decode_line` parses the text, :func:`line_facts` takes
+each member's type and conversions once, and :func:`fields_and_reason`
+combines those facts with cheap comparisons.
 """
 
 from __future__ import annotations
@@ -34,11 +40,23 @@ DECODE_SCHEMA = (
     "lang:variant,timestamp_ms:variant>>"
 )
 
+# Exact reading of the three integer fields. A number written with an
+# exponent (1.8967482807342922e+18) becomes a double inside a variant, and a
+# double cannot hold the value as written; read as a decimal it keeps every
+# written digit. Scale 18 leaves 20 integer digits, more than 64 bits need.
+_EXACT = "decimal(38,18)"
+EXACT_SCHEMA = f"array<struct<id:{_EXACT},timestamp_ms:{_EXACT},user:struct<id:{_EXACT}>>>"
+
 # A quoted integer must be a whole decimal number with an optional sign.
 _INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
-# Name of the column that holds the decoded array between steps.
+# Members that hold integers; the others hold text.
+LONG_MEMBERS = ("id", "timestamp_ms", "user_id")
+
+# Column holding the decoded array, and the prefix of the per-member fact
+# columns, between the decoding steps.
 DECODED = "_decoded"
+_FACT = "_f_"
 
 
 def strip_bom(value: Column) -> Column:
@@ -46,13 +64,16 @@ def strip_bom(value: Column) -> Column:
     return F.regexp_replace(value, "^\ufeff", "")
 
 
+def _wrapped(value: Column) -> Column:
+    return F.concat(F.lit("["), strip_bom(value), F.lit("]"))
+
+
 def decode_line(value: Column) -> Column:
     """Decode a raw line into ``array<struct<...variants...>>``.
 
     Unparseable text gives NULL; nothing raises.
     """
-    wrapped = F.concat(F.lit("["), strip_bom(value), F.lit("]"))
-    return F.from_json(wrapped, DECODE_SCHEMA)
+    return F.from_json(_wrapped(value), DECODE_SCHEMA)
 
 
 def decode_once(value: Column) -> Column:
@@ -67,6 +88,15 @@ def decode_once(value: Column) -> Column:
     return F.explode(F.array(decode_line(value)))
 
 
+def exact_numbers(value: Column) -> Column:
+    """The line's id, timestamp_ms and user.id read as exact decimals.
+
+    Only evaluated inside a conditional branch, for the rare lines that
+    write one of them with an exponent.
+    """
+    return F.get(F.from_json(_wrapped(value), EXACT_SCHEMA), 0)
+
+
 def record(decoded: Column) -> Column:
     """The single decoded record, or NULL when there is not exactly one."""
     return F.when(F.size(decoded) == 1, F.get(decoded, 0))
@@ -76,83 +106,102 @@ def is_malformed(decoded: Column) -> Column:
     return F.coalesce(F.size(decoded) != 1, F.lit(True)) | F.get(decoded, 0).isNull()
 
 
-def _kind(v: Column) -> Column:
-    """Type name of a variant, e.g. BIGINT, DECIMAL(2,1), STRING, BOOLEAN."""
-    return F.schema_of_variant(v)
+def has_key(decoded: Column, key: str) -> Column:
+    """True when the single record of a decoded line holds ``key``, even as
+    JSON null."""
+    return record(decoded).getField(key).isNotNull()
+
+
+def member(v: Column, key: str) -> Column:
+    """A member of a variant object, or SQL NULL when the key is absent."""
+    return F.try_variant_get(v, f"$.{key}", "variant")
 
 
 def _is_number(kind: Column) -> Column:
     return kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
 
 
-def to_long(v: Column) -> Column:
-    """Convert a variant to BIGINT; NULL when it does not hold an integer.
+def line_facts(decoded: Column) -> dict[str, Column]:
+    """Facts about each member of a decoded line, one expression each.
 
-    JSON numbers truncate toward zero; strings must be whole decimal
-    numbers with an optional sign. Values beyond 64 bits give NULL.
+    For every member: whether it is present (``_p``), its variant type name
+    (``_k``) and its text form (``_s``); integer members also get their
+    plain BIGINT conversion (``_l``). ``user_obj`` tells whether ``user`` is
+    an object, ``malformed`` whether the line is one JSON object at all.
     """
-    kind = _kind(v)
-    integer_text = (kind == "STRING") & F.try_variant_get(v, "$", "string").rlike(
-        _INTEGER_TEXT
-    )
-    return F.when(_is_number(kind) | integer_text, F.try_variant_get(v, "$", "bigint"))
+    rec = record(decoded)
+    user = rec.getField("user")
+    members = {
+        "id": rec.getField("id"),
+        "text": rec.getField("text"),
+        "lang": rec.getField("lang"),
+        "timestamp_ms": rec.getField("timestamp_ms"),
+        "user_id": member(user, "id"),
+        "user_name": member(user, "name"),
+    }
+    facts = {
+        "malformed": is_malformed(decoded),
+        "user_p": user.isNotNull(),
+        "user_obj": F.try_variant_get(user, "$", "struct<>").isNotNull(),
+    }
+    for name, v in members.items():
+        facts[f"{name}_p"] = v.isNotNull()
+        facts[f"{name}_k"] = F.schema_of_variant(v)
+        facts[f"{name}_s"] = F.try_variant_get(v, "$", "string")
+        if name in LONG_MEMBERS:
+            facts[f"{name}_l"] = F.try_variant_get(v, "$", "bigint")
+    return {_FACT + name: expr for name, expr in facts.items()}
 
 
-def to_text(v: Column) -> Column:
-    """Convert a variant to STRING: strings as they are, numbers and
-    booleans as their text; NULL for objects, arrays and JSON null."""
-    kind = _kind(v)
-    ok = (kind == "STRING") | (kind == "BOOLEAN") | _is_number(kind)
-    return F.when(ok, F.try_variant_get(v, "$", "string"))
+def _fact(name: str) -> Column:
+    return F.col(_FACT + name)
 
 
-def member(v: Column, key: str) -> Column:
-    """A member of a variant object, or SQL NULL when the key is absent."""
-    return F.try_variant_get(v, f"$.{key}", "variant")
+def _present(name: str) -> Column:
+    return _fact(f"{name}_p")
+
+
+def _long(name: str, exact: Column) -> Column:
+    kind = _fact(f"{name}_k")
+    integer_text = (kind == "STRING") & _fact(f"{name}_s").rlike(_INTEGER_TEXT)
+    return F.when(kind == "DOUBLE", exact.try_cast("bigint")).when(
+        _is_number(kind) | integer_text, _fact(f"{name}_l")
+    )
 
 
-def is_object(v: Column) -> Column:
-    """True when the variant holds a JSON object."""
-    return F.coalesce(_kind(v).startswith("OBJECT"), F.lit(False))
+def _text(name: str) -> Column:
+    kind = _fact(f"{name}_k")
+    scalar = (kind == "STRING") | (kind == "BOOLEAN") | _is_number(kind)
+    return F.when(scalar, _fact(f"{name}_s"))
 
 
-def reason_and_fields(decoded: Column) -> dict[str, Column]:
-    """Typed tweet fields and the drop reason of one decoded line.
+def fields_and_reason(value: Column) -> dict[str, Column]:
+    """The six tweet columns and ``reason`` from the columns of
+    :func:`line_facts`; ``value`` is the raw line, read again only for
+    integers written with an exponent.
 
-    Returns column expressions keyed by output name: the six tweet columns
-    plus ``reason``, which is NULL for a valid tweet and otherwise names the
-    first failing check, in this order: shape, id, text, user, user.id,
+    ``reason`` is NULL for a valid tweet and otherwise names the first
+    failing check, in this order: shape, id, text, user, user.id,
     user.name, lang, timestamp_ms.
     """
-    rec = record(decoded)
-    raw_id = rec.getField("id")
-    raw_text = rec.getField("text")
-    raw_user = rec.getField("user")
-    raw_lang = rec.getField("lang")
-    raw_ts = rec.getField("timestamp_ms")
-    raw_user_id = member(raw_user, "id")
-    raw_user_name = member(raw_user, "name")
-
-    tweet_id = to_long(raw_id)
-    text = to_text(raw_text)
-    user_id = to_long(raw_user_id)
-    user_name = to_text(raw_user_name)
-    language = to_text(raw_lang)
-    timestamp_ms = to_long(raw_ts)
-
+    exact = exact_numbers(value)
+    tweet_id = _long("id", exact.getField("id"))
+    timestamp_ms = _long("timestamp_ms", exact.getField("timestamp_ms"))
+    user_id = _long("user_id", exact.getField("user").getField("id"))
+    text, language, user_name = _text("text"), _text("lang"), _text("user_name")
     reason = (
-        F.when(is_malformed(decoded), F.lit(MALFORMED))
-        .when(raw_id.isNull(), F.lit("missing_id"))
+        F.when(_fact("malformed"), F.lit(MALFORMED))
+        .when(~_present("id"), F.lit("missing_id"))
         .when(tweet_id.isNull(), F.lit("invalid_id"))
-        .when(raw_text.isNull(), F.lit("missing_text"))
+        .when(~_present("text"), F.lit("missing_text"))
         .when(text.isNull(), F.lit("invalid_text"))
-        .when(raw_user.isNull(), F.lit("missing_user"))
-        .when(~is_object(raw_user), F.lit("invalid_user"))
-        .when(raw_user_id.isNotNull() & user_id.isNull(), F.lit("invalid_user_id"))
-        .when(raw_user_name.isNotNull() & user_name.isNull(), F.lit("invalid_user_name"))
-        .when(raw_lang.isNull(), F.lit("missing_lang"))
+        .when(~_present("user"), F.lit("missing_user"))
+        .when(~_fact("user_obj"), F.lit("invalid_user"))
+        .when(_present("user_id") & user_id.isNull(), F.lit("invalid_user_id"))
+        .when(_present("user_name") & user_name.isNull(), F.lit("invalid_user_name"))
+        .when(~_present("lang"), F.lit("missing_lang"))
         .when(language.isNull(), F.lit("invalid_lang"))
-        .when(raw_ts.isNull(), F.lit("missing_timestamp_ms"))
+        .when(~_present("timestamp_ms"), F.lit("missing_timestamp_ms"))
         .when(timestamp_ms.isNull(), F.lit("invalid_timestamp_ms"))
     )
     return {
@@ -164,9 +213,3 @@ def reason_and_fields(decoded: Column) -> dict[str, Column]:
         "timestampMs": timestamp_ms,
         "reason": reason,
     }
-
-
-def has_key(decoded: Column, key: str) -> Column:
-    """True when the single record of a decoded line holds ``key``, even as
-    JSON null."""
-    return record(decoded).getField(key).isNotNull()

@@ -30,11 +30,23 @@ def classify(df: DataFrame, value: str = "value", keep_value: bool = True) -> Da
     ``reason`` is NULL for a valid tweet and otherwise the first failing
     check. Columns of ``df`` other than ``value`` are carried along;
     ``value`` itself is kept when ``keep_value`` is true. No line raises.
+
+    The plan is decode (a generator), then one projection computing each
+    member's facts once, then a second one-row generator building the
+    fields and reason from those facts. Filters on the result stop at that
+    generator, so they never re-run the decode or the per-member checks.
     """
-    fields = R.reason_and_fields(F.col(R.DECODED))
-    keep = df.columns if keep_value else _passthrough(df, value)
-    return decode(df, value).select(
-        *keep, *[expr.alias(name) for name, expr in fields.items()]
+    others = _passthrough(df, value)
+    facts = R.line_facts(F.col(R.DECODED))
+    built = R.fields_and_reason(F.col(value))
+    keep_cols = [*others, value] if keep_value else others
+    return (
+        decode(df, value)
+        .select(*others, value, *[expr.alias(name) for name, expr in facts.items()])
+        .select(
+            *keep_cols,
+            F.inline(F.array(F.struct(*[expr.alias(name) for name, expr in built.items()]))),
+        )
     )
 
 

@@ -20,8 +20,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread_small_input(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Spread a small scan over every core before costly per-row work.
+
+    A large table scans into many more partitions than the cluster has
+    cores and is returned as it is. A small one may arrive as a single
+    Parquet row group, which one task would then decode alone; it is hash
+    partitioned on ``keys`` into as many partitions as the session's
+    default parallelism. Hash partitioning on the row key keeps a retried
+    task's input identical, unlike round-robin.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys)
+
+
 def tweet_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "tweet_lines")
+    """Raw lines, spread over all cores when the table is small."""
+    return spread_small_input(read_table(spark, data_dir, "tweet_lines"), ["file_id", "line_no"])
 
 
 def input_files(spark: SparkSession, data_dir: str) -> DataFrame:

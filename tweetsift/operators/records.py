@@ -28,7 +28,8 @@ def classify(df: DataFrame, value: str = "value", keep_value: bool = True) -> Da
     """Give every raw line the six tweet columns plus ``reason``.
 
     ``reason`` is NULL for a valid tweet and otherwise the first failing
-    check. Columns of ``df`` other than ``value`` are carried along;
+    check; a dropped line has NULL tweet columns. Columns of ``df`` other
+    than ``value`` are carried along;
     ``value`` itself is kept when ``keep_value`` is true. No line raises.
 
     The plan is decode (a generator), then one projection computing each
@@ -40,6 +41,7 @@ def classify(df: DataFrame, value: str = "value", keep_value: bool = True) -> Da
     facts = R.line_facts(F.col(R.DECODED))
     built = R.fields_and_reason(F.col(value))
     keep_cols = [*others, value] if keep_value else others
+    valid = F.col("reason").isNull()
     return (
         decode(df, value)
         .select(*others, value, *[expr.alias(name) for name, expr in facts.items()])
@@ -47,6 +49,7 @@ def classify(df: DataFrame, value: str = "value", keep_value: bool = True) -> Da
             *keep_cols,
             F.inline(F.array(F.struct(*[expr.alias(name) for name, expr in built.items()]))),
         )
+        .select(*keep_cols, *[F.when(valid, F.col(c)).alias(c) for c in TWEET_COLUMNS], "reason")
     )
 
 

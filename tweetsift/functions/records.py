@@ -1,7 +1,9 @@
-"""Column expressions that decode one raw JSON line into tweet fields.
+"""Spark SQL expressions that decode one raw JSON line into tweet fields.
 
 Everything here is a built-in Spark expression, so decoding runs inside the
-JVM and no row ever reaches Python.
+JVM and no row ever reaches Python. The expressions are written as Spark
+SQL text for ``selectExpr``: a few dozen nested checks then cost one call
+into the JVM instead of one per sub-expression.
 
 How a line is read:
 
@@ -21,17 +23,14 @@ How a line is read:
   and JSON ``null`` are invalid.
 
 Decoding is split in three steps so that every costly expression runs once
-per line: :func:`decode_line` parses the text, :func:`line_facts` takes
+per line: :func:`decode_once` parses the text, :func:`line_facts` takes
 each member's type and conversions once, and :func:`fields_and_reason`
 combines those facts with cheap comparisons.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from tweetsift.schema import MALFORMED
+from tweetsift.schema import MALFORMED, TWEET_COLUMNS
 
 # Schema handed to from_json: the five keys the decoder needs, each as a
 # variant so that any JSON value survives decoding and can be checked later.
@@ -48,80 +47,73 @@ _EXACT = "decimal(38,18)"
 EXACT_SCHEMA = f"array<struct<id:{_EXACT},timestamp_ms:{_EXACT},user:struct<id:{_EXACT}>>>"
 
 # A quoted integer must be a whole decimal number with an optional sign.
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
-
-# Members that hold integers; the others hold text.
-LONG_MEMBERS = ("id", "timestamp_ms", "user_id")
+_INTEGER_TEXT = "^[+-]?[0-9]+$"
 
 # Column holding the decoded array, and the prefix of the per-member fact
 # columns, between the decoding steps.
 DECODED = "_decoded"
 _FACT = "_f_"
 
+# Members that hold integers, with their path inside the exact reading.
+LONG_MEMBERS = {"id": "id", "timestamp_ms": "timestamp_ms", "user_id": "user.id"}
 
-def strip_bom(value: Column) -> Column:
-    """Drop one leading byte-order mark (U+FEFF)."""
-    return F.regexp_replace(value, "^\ufeff", "")
-
-
-def _wrapped(value: Column) -> Column:
-    return F.concat(F.lit("["), strip_bom(value), F.lit("]"))
 
+def quote(name: str) -> str:
+    """A column name quoted for Spark SQL."""
+    return "`" + name.replace("`", "``") + "`"
 
-def decode_line(value: Column) -> Column:
-    """Decode a raw line into ``array<struct<...variants...>>``.
 
-    Unparseable text gives NULL; nothing raises.
-    """
-    return F.from_json(_wrapped(value), DECODE_SCHEMA)
+def _wrapped(value: str) -> str:
+    # Spark SQL unescapes the \uFEFF escape in this string literal to the
+    # byte-order mark itself.
+    return f"concat('[', regexp_replace({quote(value)}, '^\\uFEFF', ''), ']')"
 
 
-def decode_once(value: Column) -> Column:
-    """The decode wrapped as a one-row generator.
+def decode_once(value: str) -> str:
+    """The decode of column ``value`` as a one-row generator.
 
     Catalyst pushes filters below projections by copying the projected
     expression into the condition, which would run the JSON decode once per
     reference. A filter cannot move below a generator, so exploding a
     one-element array keeps exactly one decode per line without adding or
-    losing rows.
+    losing rows. Unparseable text decodes to NULL; nothing raises.
     """
-    return F.explode(F.array(decode_line(value)))
-
+    return f"explode(array(from_json({_wrapped(value)}, '{DECODE_SCHEMA}'))) AS {quote(DECODED)}"
 
-def exact_numbers(value: Column) -> Column:
-    """The line's id, timestamp_ms and user.id read as exact decimals.
-
-    Only evaluated inside a conditional branch, for the rare lines that
-    write one of them with an exponent.
-    """
-    return F.get(F.from_json(_wrapped(value), EXACT_SCHEMA), 0)
 
+def _exact(value: str) -> str:
+    return f"get(from_json({_wrapped(value)}, '{EXACT_SCHEMA}'), 0)"
 
-def record(decoded: Column) -> Column:
-    """The single decoded record, or NULL when there is not exactly one."""
-    return F.when(F.size(decoded) == 1, F.get(decoded, 0))
 
+_D = quote(DECODED)
+_RECORD = f"(CASE WHEN size({_D}) = 1 THEN get({_D}, 0) END)"
+_MALFORMED = f"(coalesce(size({_D}) != 1, true) OR get({_D}, 0) IS NULL)"
 
-def is_malformed(decoded: Column) -> Column:
-    return F.coalesce(F.size(decoded) != 1, F.lit(True)) | F.get(decoded, 0).isNull()
 
-
-def has_key(decoded: Column, key: str) -> Column:
+def has_key(key: str) -> str:
     """True when the single record of a decoded line holds ``key``, even as
     JSON null."""
-    return record(decoded).getField(key).isNotNull()
+    return f"{_RECORD}.{key} IS NOT NULL"
 
 
-def member(v: Column, key: str) -> Column:
-    """A member of a variant object, or SQL NULL when the key is absent."""
-    return F.try_variant_get(v, f"$.{key}", "variant")
+def is_malformed() -> str:
+    """True unless the decoded line is exactly one JSON object."""
+    return _MALFORMED
 
 
-def _is_number(kind: Column) -> Column:
-    return kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
+def _members() -> dict[str, str]:
+    user = f"{_RECORD}.user"
+    return {
+        "id": f"{_RECORD}.id",
+        "text": f"{_RECORD}.text",
+        "lang": f"{_RECORD}.lang",
+        "timestamp_ms": f"{_RECORD}.timestamp_ms",
+        "user_id": f"try_variant_get({user}, '$.id', 'variant')",
+        "user_name": f"try_variant_get({user}, '$.name', 'variant')",
+    }
 
 
-def line_facts(decoded: Column) -> dict[str, Column]:
+def line_facts() -> list[str]:
     """Facts about each member of a decoded line, one expression each.
 
     For every member: whether it is present (``_p``), its variant type name
@@ -129,87 +121,73 @@ def line_facts(decoded: Column) -> dict[str, Column]:
     plain BIGINT conversion (``_l``). ``user_obj`` tells whether ``user`` is
     an object, ``malformed`` whether the line is one JSON object at all.
     """
-    rec = record(decoded)
-    user = rec.getField("user")
-    members = {
-        "id": rec.getField("id"),
-        "text": rec.getField("text"),
-        "lang": rec.getField("lang"),
-        "timestamp_ms": rec.getField("timestamp_ms"),
-        "user_id": member(user, "id"),
-        "user_name": member(user, "name"),
-    }
+    user = f"{_RECORD}.user"
     facts = {
-        "malformed": is_malformed(decoded),
-        "user_p": user.isNotNull(),
-        "user_obj": F.try_variant_get(user, "$", "struct<>").isNotNull(),
+        "malformed": _MALFORMED,
+        "user_p": f"{user} IS NOT NULL",
+        "user_obj": f"try_variant_get({user}, '$', 'struct<>') IS NOT NULL",
     }
-    for name, v in members.items():
-        facts[f"{name}_p"] = v.isNotNull()
-        facts[f"{name}_k"] = F.schema_of_variant(v)
-        facts[f"{name}_s"] = F.try_variant_get(v, "$", "string")
+    for name, v in _members().items():
+        facts[f"{name}_p"] = f"{v} IS NOT NULL"
+        facts[f"{name}_k"] = f"schema_of_variant({v})"
+        facts[f"{name}_s"] = f"try_variant_get({v}, '$', 'string')"
         if name in LONG_MEMBERS:
-            facts[f"{name}_l"] = F.try_variant_get(v, "$", "bigint")
-    return {_FACT + name: expr for name, expr in facts.items()}
+            facts[f"{name}_l"] = f"try_variant_get({v}, '$', 'bigint')"
+    return [f"{expr} AS {quote(_FACT + name)}" for name, expr in facts.items()]
 
 
-def _fact(name: str) -> Column:
-    return F.col(_FACT + name)
+def _fact(name: str) -> str:
+    return quote(_FACT + name)
 
 
-def _present(name: str) -> Column:
-    return _fact(f"{name}_p")
+def _is_number(kind: str) -> str:
+    return f"({kind} IN ('BIGINT', 'DOUBLE', 'FLOAT') OR startswith({kind}, 'DECIMAL'))"
 
 
-def _long(name: str, exact: Column) -> Column:
-    kind = _fact(f"{name}_k")
-    integer_text = (kind == "STRING") & _fact(f"{name}_s").rlike(_INTEGER_TEXT)
-    return F.when(kind == "DOUBLE", exact.try_cast("bigint")).when(
-        _is_number(kind) | integer_text, _fact(f"{name}_l")
+def _long(name: str, value: str) -> str:
+    kind, text, plain = _fact(f"{name}_k"), _fact(f"{name}_s"), _fact(f"{name}_l")
+    exact = f"try_cast(({_exact(value)}).{LONG_MEMBERS[name]} AS BIGINT)"
+    integer_text = f"({kind} = 'STRING' AND {text} RLIKE '{_INTEGER_TEXT}')"
+    return (
+        f"(CASE WHEN {kind} = 'DOUBLE' THEN {exact} "
+        f"WHEN {_is_number(kind)} OR {integer_text} THEN {plain} END)"
     )
 
 
-def _text(name: str) -> Column:
-    kind = _fact(f"{name}_k")
-    scalar = (kind == "STRING") | (kind == "BOOLEAN") | _is_number(kind)
-    return F.when(scalar, _fact(f"{name}_s"))
+def _text(name: str) -> str:
+    kind, text = _fact(f"{name}_k"), _fact(f"{name}_s")
+    return f"(CASE WHEN {kind} IN ('STRING', 'BOOLEAN') OR {_is_number(kind)} THEN {text} END)"
 
 
-def fields_and_reason(value: Column) -> dict[str, Column]:
-    """The six tweet columns and ``reason`` from the columns of
-    :func:`line_facts`; ``value`` is the raw line, read again only for
-    integers written with an exponent.
+def fields_and_reason(value: str) -> str:
+    """A one-row generator giving the six tweet columns and ``reason`` from
+    the columns of :func:`line_facts`; ``value`` is the raw line's column,
+    read again only for integers written with an exponent.
 
     ``reason`` is NULL for a valid tweet and otherwise names the first
     failing check, in this order: shape, id, text, user, user.id,
     user.name, lang, timestamp_ms.
     """
-    exact = exact_numbers(value)
-    tweet_id = _long("id", exact.getField("id"))
-    timestamp_ms = _long("timestamp_ms", exact.getField("timestamp_ms"))
-    user_id = _long("user_id", exact.getField("user").getField("id"))
+    tweet_id, timestamp_ms = _long("id", value), _long("timestamp_ms", value)
+    user_id = _long("user_id", value)
     text, language, user_name = _text("text"), _text("lang"), _text("user_name")
-    reason = (
-        F.when(_fact("malformed"), F.lit(MALFORMED))
-        .when(~_present("id"), F.lit("missing_id"))
-        .when(tweet_id.isNull(), F.lit("invalid_id"))
-        .when(~_present("text"), F.lit("missing_text"))
-        .when(text.isNull(), F.lit("invalid_text"))
-        .when(~_present("user"), F.lit("missing_user"))
-        .when(~_fact("user_obj"), F.lit("invalid_user"))
-        .when(_present("user_id") & user_id.isNull(), F.lit("invalid_user_id"))
-        .when(_present("user_name") & user_name.isNull(), F.lit("invalid_user_name"))
-        .when(~_present("lang"), F.lit("missing_lang"))
-        .when(language.isNull(), F.lit("invalid_lang"))
-        .when(~_present("timestamp_ms"), F.lit("missing_timestamp_ms"))
-        .when(timestamp_ms.isNull(), F.lit("invalid_timestamp_ms"))
-    )
-    return {
-        "tweetId": tweet_id,
-        "text": text,
-        "userId": user_id,
-        "userName": user_name,
-        "language": language,
-        "timestampMs": timestamp_ms,
-        "reason": reason,
-    }
+    checks = [
+        (_fact("malformed"), MALFORMED),
+        (f"NOT {_fact('id_p')}", "missing_id"),
+        (f"{tweet_id} IS NULL", "invalid_id"),
+        (f"NOT {_fact('text_p')}", "missing_text"),
+        (f"{text} IS NULL", "invalid_text"),
+        (f"NOT {_fact('user_p')}", "missing_user"),
+        (f"NOT {_fact('user_obj')}", "invalid_user"),
+        (f"{_fact('user_id_p')} AND {user_id} IS NULL", "invalid_user_id"),
+        (f"{_fact('user_name_p')} AND {user_name} IS NULL", "invalid_user_name"),
+        (f"NOT {_fact('lang_p')}", "missing_lang"),
+        (f"{language} IS NULL", "invalid_lang"),
+        (f"NOT {_fact('timestamp_ms_p')}", "missing_timestamp_ms"),
+        (f"{timestamp_ms} IS NULL", "invalid_timestamp_ms"),
+    ]
+    reason = "CASE " + " ".join(f"WHEN {cond} THEN '{label}'" for cond, label in checks) + " END"
+    fields = dict(zip(TWEET_COLUMNS, [tweet_id, text, user_id, user_name, language, timestamp_ms]))
+    fields["reason"] = reason
+    struct = ", ".join(f"'{name}', {expr}" for name, expr in fields.items())
+    return f"inline(array(named_struct({struct})))"

@@ -21,7 +21,7 @@ def _passthrough(df: DataFrame, value: str) -> list[str]:
 def decode(df: DataFrame, value: str = "value") -> DataFrame:
     """Add the decoded form of ``value`` as column ``_decoded`` (kept beside
     every other column), decoding each line exactly once."""
-    return df.select("*", R.decode_once(F.col(value)).alias(R.DECODED))
+    return df.selectExpr("*", R.decode_once(value))
 
 
 def classify(df: DataFrame, value: str = "value", keep_value: bool = True) -> DataFrame:
@@ -29,27 +29,22 @@ def classify(df: DataFrame, value: str = "value", keep_value: bool = True) -> Da
 
     ``reason`` is NULL for a valid tweet and otherwise the first failing
     check; a dropped line has NULL tweet columns. Columns of ``df`` other
-    than ``value`` are carried along;
-    ``value`` itself is kept when ``keep_value`` is true. No line raises.
+    than ``value`` are carried along, and ``value`` itself when
+    ``keep_value`` is true. No line raises.
 
     The plan is decode (a generator), then one projection computing each
     member's facts once, then a second one-row generator building the
     fields and reason from those facts. Filters on the result stop at that
     generator, so they never re-run the decode or the per-member checks.
     """
-    others = _passthrough(df, value)
-    facts = R.line_facts(F.col(R.DECODED))
-    built = R.fields_and_reason(F.col(value))
-    keep_cols = [*others, value] if keep_value else others
-    valid = F.col("reason").isNull()
+    others = [R.quote(c) for c in _passthrough(df, value)]
+    keep = [*others, R.quote(value)] if keep_value else others
+    nulled = [f"CASE WHEN reason IS NULL THEN {R.quote(c)} END AS {R.quote(c)}" for c in TWEET_COLUMNS]
     return (
         decode(df, value)
-        .select(*others, value, *[expr.alias(name) for name, expr in facts.items()])
-        .select(
-            *keep_cols,
-            F.inline(F.array(F.struct(*[expr.alias(name) for name, expr in built.items()]))),
-        )
-        .select(*keep_cols, *[F.when(valid, F.col(c)).alias(c) for c in TWEET_COLUMNS], "reason")
+        .selectExpr(*others, R.quote(value), *R.line_facts())
+        .selectExpr(*keep, R.fields_and_reason(value))
+        .selectExpr(*keep, *nulled, "reason")
     )
 
 
@@ -59,7 +54,7 @@ def parse_tweets(df: DataFrame, value: str = "value", keep: list[str] | None = N
     keep = list(keep or [])
     return (
         classify(df.select(*keep, value), value, keep_value=False)
-        .where(F.col("reason").isNull())
+        .where("reason IS NULL")
         .select(*keep, *TWEET_COLUMNS)
     )
 
@@ -69,11 +64,11 @@ def key_presence(df: DataFrame, value: str = "value", keep: list[str] | None = N
     ``has_<key>`` flag for each required top-level key (true even when the
     key holds JSON null). Other lines give no row."""
     keep = list(keep or [])
-    decoded = F.col(R.DECODED)
+    flags = [f"{R.has_key(k)} AS has_{k}" for k in REQUIRED_KEYS]
     return (
         decode(df.select(*keep, value), value)
-        .where(~R.is_malformed(decoded))
-        .select(*keep, *[R.has_key(decoded, k).alias(f"has_{k}") for k in REQUIRED_KEYS])
+        .where(f"NOT {R.is_malformed()}")
+        .selectExpr(*[R.quote(c) for c in keep], *flags)
     )
 
 

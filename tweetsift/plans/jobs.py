@@ -119,21 +119,29 @@ def utc_date(ts: F.Column) -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
-def arrival_dates(files: DataFrame) -> list[dt.date]:
-    """Distinct UTC arrival dates of ``files`` (file_id, path, arrived_at),
-    in order."""
-    rows = files.select(utc_date(F.col("arrived_at")).alias("d")).distinct().orderBy("d").collect()
-    return [r["d"] for r in rows]
+def files_by_arrival_date(files: DataFrame) -> dict[dt.date, list[str]]:
+    """Paths of ``files`` (file_id, path, arrived_at) grouped by UTC
+    arrival date, in date order. File lists are metadata, one row per file,
+    so they are read in one small query."""
+    rows = (
+        files.select(utc_date(F.col("arrived_at")).alias("d"), "path", "file_id")
+        .orderBy("d", "file_id")
+        .collect()
+    )
+    out: dict[dt.date, list[str]] = {}
+    for r in rows:
+        out.setdefault(r["d"], []).append(r["path"])
+    return out
 
 
 def daily_partition(output_path: str, day: dt.date) -> str:
     return f"{output_path.rstrip('/')}/arrival_date={day.isoformat()}"
 
 
-def append_arrivals(
+def append_day(
     spark: SparkSession,
-    files: DataFrame,
     day: dt.date,
+    paths: Sequence[str],
     language: str,
     output_path: str,
 ) -> str | None:
@@ -145,10 +153,7 @@ def append_arrivals(
     (for instance after a stop) replaces its rows instead of repeating
     them. Returns the day's folder, or None when no file arrived that day.
     """
-    paths = [
-        r["path"]
-        for r in files.where(utc_date(F.col("arrived_at")) == F.lit(day)).select("path").collect()
-    ]
+    paths = list(paths)
     if not paths:
         return None
     target = daily_partition(output_path, day)
@@ -157,6 +162,18 @@ def append_arrivals(
     return target
 
 
+def append_arrivals(
+    spark: SparkSession,
+    files: DataFrame,
+    day: dt.date,
+    language: str,
+    output_path: str,
+) -> str | None:
+    """:func:`append_day` for the files of ``files`` that arrived on
+    ``day``."""
+    return append_day(spark, day, files_by_arrival_date(files).get(day, []), language, output_path)
+
+
 def read_daily_output(spark: SparkSession, output_path: str) -> DataFrame:
     """All days of an incrementally built output, as the six tweet columns."""
     return read_json_lines(spark, output_path).select(*TWEET_COLUMNS)

@@ -149,3 +149,21 @@ def test_reject_quarantine_job(spark, name, tmp_path):
     got = outputs.reject_quarantine_job(spark, data_dir(name), path)
     assert sorted(tuple(r) for r in got.collect()) == want
     assert _rows(outputs.read_valid(spark, path)) == _rows(records.parse_tweets(spark, data_dir(name)))
+
+
+def test_daily_batch_of_only_temporary_files_adds_nothing(spark, tmp_path):
+    import datetime as dt
+
+    from tweetsift.plans import jobs
+
+    hidden = tmp_path / "in" / "_tmp-a.json"
+    hidden.parent.mkdir()
+    hidden.write_text(GOOD + "\n", encoding="utf-8")
+    visible = tmp_path / "in" / "b.json"
+    visible.write_text(GOOD + "\n" + GOOD + "\n", encoding="utf-8")
+    out = str(tmp_path / "daily")
+    day1, day2 = dt.date(2024, 5, 1), dt.date(2024, 5, 2)
+    jobs.append_day(spark, day1, [str(hidden)], "es", out)
+    jobs.append_day(spark, day2, [str(visible)], "es", out)
+    jobs.append_day(spark, day2, [str(visible)], "es", out)
+    assert jobs.read_daily_output(spark, out).count() == 2

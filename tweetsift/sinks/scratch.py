@@ -6,9 +6,10 @@ need a folder every executor can reach. The session's
 here returns a new, unique subfolder of it, so runs never collide and never
 touch a folder they did not create.
 
-Only when the session has no checkpoint folder at all (a local session, as
-in tests) is one created under the machine's temporary directory and
-registered with the session.
+Only when a local session has no checkpoint folder at all (as in tests) is
+one created under the machine's temporary directory and registered with the
+session. A cluster session without one is refused: a machine-local folder
+is not visible to the executors.
 """
 
 from __future__ import annotations
@@ -30,6 +31,11 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(
+            "set spark.checkpoint.dir to a folder every executor can reach; "
+            "jobs that write and read back need it"
+        )
     local = tempfile.mkdtemp(prefix="tweetsift-")
     spark.sparkContext.setCheckpointDir(local)
     return local

@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import brute_force_lines, data_dir
+from helpers import brute_force_lines, data_dir
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -116,7 +116,7 @@ def test_filter_distributes_over_union(spark, a, b):
     right = ops.union_inputs(
         ops.filter_language(ops.parse_tweets(da), "es"), ops.filter_language(ops.parse_tweets(db), "es")
     )
-    assert sorted(left.collect()) == sorted(right.collect())
+    assert sorted(left.collect(), key=repr) == sorted(right.collect(), key=repr)
 
 
 def test_key_presence(spark):

@@ -7,7 +7,7 @@ import datetime as dt
 
 import pandas as pd
 import pytest
-from conftest import brute_force_lines, data_dir
+from helpers import brute_force_lines, data_dir
 
 from tweetsift.plans import records, reports
 from tweetsift.schema import MALFORMED, TWEET_COLUMNS

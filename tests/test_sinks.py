@@ -8,7 +8,7 @@ import json
 import os
 
 import pytest
-from conftest import brute_force_lines, data_dir
+from helpers import brute_force_lines, data_dir
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from record_cases import GOOD

@@ -119,19 +119,21 @@ def utc_date(ts: F.Column) -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
-def files_by_arrival_date(files: DataFrame) -> dict[dt.date, list[str]]:
-    """Paths of ``files`` (file_id, path, arrived_at) grouped by UTC
-    arrival date, in date order. File lists are metadata, one row per file,
-    so they are read in one small query."""
-    rows = (
-        files.select(utc_date(F.col("arrived_at")).alias("d"), "path", "file_id")
-        .orderBy("d", "file_id")
-        .collect()
-    )
-    out: dict[dt.date, list[str]] = {}
-    for r in rows:
-        out.setdefault(r["d"], []).append(r["path"])
-    return out
+def arrival_dates(files: DataFrame) -> list[dt.date]:
+    """Distinct UTC arrival dates of ``files`` (file_id, path, arrived_at),
+    in order: one small row per day."""
+    rows = files.select(utc_date(F.col("arrived_at")).alias("d")).distinct().collect()
+    return sorted(r["d"] for r in rows)
+
+
+def paths_arrived_on(files: DataFrame, day: dt.date) -> list[str]:
+    """Paths of the files that arrived on ``day`` (UTC), in file_id order.
+
+    Only one day's file list reaches the Spark driver, the list a read of
+    that day's files needs anyway.
+    """
+    rows = files.where(utc_date(F.col("arrived_at")) == F.lit(day)).select("file_id", "path").collect()
+    return [r["path"] for r in sorted(rows)]
 
 
 def daily_partition(output_path: str, day: dt.date) -> str:
@@ -171,7 +173,7 @@ def append_arrivals(
 ) -> str | None:
     """:func:`append_day` for the files of ``files`` that arrived on
     ``day``."""
-    return append_day(spark, day, files_by_arrival_date(files).get(day, []), language, output_path)
+    return append_day(spark, day, paths_arrived_on(files, day), language, output_path)
 
 
 def read_daily_output(spark: SparkSession, output_path: str) -> DataFrame:

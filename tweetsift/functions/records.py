@@ -22,15 +22,16 @@ How a line is read:
 * Strings convert from JSON strings, numbers and booleans; objects, arrays
   and JSON ``null`` are invalid.
 
-Decoding is split in three steps so that every costly expression runs once
-per line: :func:`decode_once` parses the text, :func:`line_facts` takes
-each member's type and conversions once, and :func:`fields_and_reason`
-combines those facts with cheap comparisons.
+Decoding is split in steps so that every costly expression runs once per
+line: :func:`decode_once` parses the text, :func:`line_facts` takes each
+member's type and integer conversions once, :func:`reason_once` combines
+those facts with cheap comparisons, and :func:`fields` extracts the output
+columns, which Spark computes only where a query reads them.
 """
 
 from __future__ import annotations
 
-from tweetsift.schema import MALFORMED, TWEET_COLUMNS
+from tweetsift.schema import MALFORMED
 
 # Schema handed to from_json: the five keys the decoder needs, each as a
 # variant so that any JSON value survives decoding and can be checked later.
@@ -114,12 +115,17 @@ def _members() -> dict[str, str]:
 
 
 def line_facts() -> list[str]:
-    """Facts about each member of a decoded line, one expression each.
+    """Facts the drop reason needs, one expression each.
 
     For every member: whether it is present (``_p``), its variant type name
     (``_k``) and its text form (``_s``); integer members also get their
     plain BIGINT conversion (``_l``). ``user_obj`` tells whether ``user`` is
     an object, ``malformed`` whether the line is one JSON object at all.
+
+    A text member is usable exactly when its type is a scalar, so the reason
+    never reads the text forms of ``text``, ``lang`` and ``user.name``; Spark
+    prunes them from queries that do not output them, and the text is then
+    never copied.
     """
     user = f"{_RECORD}.user"
     facts = {
@@ -154,40 +160,53 @@ def _long(name: str, value: str) -> str:
     )
 
 
-def _text(name: str) -> str:
-    kind, text = _fact(f"{name}_k"), _fact(f"{name}_s")
-    return f"(CASE WHEN {kind} IN ('STRING', 'BOOLEAN') OR {_is_number(kind)} THEN {text} END)"
+def _is_text(name: str) -> str:
+    kind = _fact(f"{name}_k")
+    return f"({kind} IN ('STRING', 'BOOLEAN') OR {_is_number(kind)})"
+
 
+def _text(name: str) -> str:
+    return f"(CASE WHEN {_is_text(name)} THEN {_fact(name + '_s')} END)"
 
-def fields_and_reason(value: str) -> str:
-    """A one-row generator giving the six tweet columns and ``reason`` from
-    the columns of :func:`line_facts`; ``value`` is the raw line's column,
-    read again only for integers written with an exponent.
 
-    ``reason`` is NULL for a valid tweet and otherwise names the first
-    failing check, in this order: shape, id, text, user, user.id,
-    user.name, lang, timestamp_ms.
-    """
-    tweet_id, timestamp_ms = _long("id", value), _long("timestamp_ms", value)
-    user_id = _long("user_id", value)
-    text, language, user_name = _text("text"), _text("lang"), _text("user_name")
+def reason(value: str) -> str:
+    """The drop reason from the columns of :func:`line_facts`: NULL for a
+    valid tweet, otherwise the first failing check in this order: shape,
+    id, text, user, user.id, user.name, lang, timestamp_ms. ``value`` is the
+    raw line's column, read again only for integers written with an
+    exponent."""
     checks = [
         (_fact("malformed"), MALFORMED),
         (f"NOT {_fact('id_p')}", "missing_id"),
-        (f"{tweet_id} IS NULL", "invalid_id"),
+        (f"{_long('id', value)} IS NULL", "invalid_id"),
         (f"NOT {_fact('text_p')}", "missing_text"),
-        (f"{text} IS NULL", "invalid_text"),
+        (f"NOT {_is_text('text')}", "invalid_text"),
         (f"NOT {_fact('user_p')}", "missing_user"),
         (f"NOT {_fact('user_obj')}", "invalid_user"),
-        (f"{_fact('user_id_p')} AND {user_id} IS NULL", "invalid_user_id"),
-        (f"{_fact('user_name_p')} AND {user_name} IS NULL", "invalid_user_name"),
+        (f"{_fact('user_id_p')} AND {_long('user_id', value)} IS NULL", "invalid_user_id"),
+        (f"{_fact('user_name_p')} AND NOT {_is_text('user_name')}", "invalid_user_name"),
         (f"NOT {_fact('lang_p')}", "missing_lang"),
-        (f"{language} IS NULL", "invalid_lang"),
+        (f"NOT {_is_text('lang')}", "invalid_lang"),
         (f"NOT {_fact('timestamp_ms_p')}", "missing_timestamp_ms"),
-        (f"{timestamp_ms} IS NULL", "invalid_timestamp_ms"),
+        (f"{_long('timestamp_ms', value)} IS NULL", "invalid_timestamp_ms"),
     ]
-    reason = "CASE " + " ".join(f"WHEN {cond} THEN '{label}'" for cond, label in checks) + " END"
-    fields = dict(zip(TWEET_COLUMNS, [tweet_id, text, user_id, user_name, language, timestamp_ms]))
-    fields["reason"] = reason
-    struct = ", ".join(f"'{name}', {expr}" for name, expr in fields.items())
-    return f"inline(array(named_struct({struct})))"
+    return "CASE " + " ".join(f"WHEN {cond} THEN '{label}'" for cond, label in checks) + " END"
+
+
+def reason_once(value: str) -> str:
+    """:func:`reason` as a one-row generator, so that filters on the reason
+    stop above it instead of copying the checks below it."""
+    return f"explode(array({reason(value)})) AS reason"
+
+
+def fields(value: str) -> dict[str, str]:
+    """The six tweet columns from the facts of a line; each is computed only
+    when a query uses it."""
+    return {
+        "tweetId": _long("id", value),
+        "text": _text("text"),
+        "userId": _long("user_id", value),
+        "userName": _text("user_name"),
+        "language": _text("lang"),
+        "timestampMs": _long("timestamp_ms", value),
+    }

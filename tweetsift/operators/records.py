@@ -33,18 +33,21 @@ def classify(df: DataFrame, value: str = "value", keep_value: bool = True) -> Da
     ``keep_value`` is true. No line raises.
 
     The plan is decode (a generator), then one projection computing each
-    member's facts once, then a second one-row generator building the
-    fields and reason from those facts. Filters on the result stop at that
-    generator, so they never re-run the decode or the per-member checks.
+    member's checks once, then a second one-row generator giving the
+    reason, then a projection building the fields. Filters on the reason
+    stop at the second generator, so they never re-run the decode or the
+    checks, and text a query does not read is never copied.
     """
     others = [R.quote(c) for c in _passthrough(df, value)]
     keep = [*others, R.quote(value)] if keep_value else others
-    nulled = [f"CASE WHEN reason IS NULL THEN {R.quote(c)} END AS {R.quote(c)}" for c in TWEET_COLUMNS]
+    extracted = [
+        f"CASE WHEN reason IS NULL THEN {expr} END AS {R.quote(name)}" for name, expr in R.fields(value).items()
+    ]
     return (
         decode(df, value)
         .selectExpr(*others, R.quote(value), *R.line_facts())
-        .selectExpr(*keep, R.fields_and_reason(value))
-        .selectExpr(*keep, *nulled, "reason")
+        .selectExpr("*", R.reason_once(value))
+        .selectExpr(*keep, *extracted, "reason")
     )
 
 

@@ -167,3 +167,17 @@ def test_daily_batch_of_only_temporary_files_adds_nothing(spark, tmp_path):
     jobs.append_day(spark, day2, [str(visible)], "es", out)
     jobs.append_day(spark, day2, [str(visible)], "es", out)
     assert jobs.read_daily_output(spark, out).count() == 2
+
+
+def test_command_line_filter_and_report(spark, tmp_path):
+    from tweetsift.__main__ import main
+
+    raw = tmp_path / "a.json"
+    raw.write_text(GOOD + "\n" + GOOD.replace('"es"', '"en"') + "\nnot json\n", encoding="utf-8")
+    out = str(tmp_path / "out" / "tweets-es")
+    assert main(["filter", "--language", "es", "--output", out, "--bucket", "file://" + str(tmp_path / "b"), str(raw)]) == 0
+    published = sink.read_json_lines(spark, "file://" + str(tmp_path / "b" / "prefix" / "tweets-es"))
+    assert [r["language"] for r in published.collect()] == ["es"]
+    report = str(tmp_path / "report")
+    assert main(["report", "language_counts", "--tables", data_dir("sf0.001"), "--output", report]) == 0
+    assert spark.read.parquet(report).count() > 0

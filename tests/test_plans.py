@@ -80,3 +80,15 @@ def test_join_checked_falls_back_to_a_shuffle_join_beyond_the_bound(spark):
 def test_language_split_is_one_partitioned_write(spark, tmp_path):
     df = outputs.language_split_publish(spark, data_dir("sf0.001"), base="file://" + str(tmp_path / "b"))
     assert df.count() == records.parse_tweets(spark, data_dir("sf0.001")).count()
+
+
+def test_only_small_scans_are_spread(spark):
+    from tweetsift.sources.tables import SPREAD_MAX_INPUT_PARTITIONS, spread_small_input
+
+    target = spark.sparkContext.defaultParallelism
+    one = spark.range(100).coalesce(1)
+    spread = spread_small_input(one, ["id"])
+    assert spread.rdd.getNumPartitions() == target
+    many = spark.range(100).repartition(max(target, SPREAD_MAX_INPUT_PARTITIONS + 1))
+    assert spread_small_input(many, ["id"]) is many
+    assert sorted(r["id"] for r in spread.collect()) == list(range(100))

@@ -20,18 +20,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+# Largest scan, in input splits, that is worth spreading over all cores
+# with a shuffle. Splits hold at most spark.sql.files.maxPartitionBytes
+# (128 MB by default), so this caps the shuffle at a few GB; anything larger
+# already keeps many tasks busy.
+SPREAD_MAX_INPUT_PARTITIONS = 32
+
+
 def spread_small_input(df: DataFrame, keys: list[str]) -> DataFrame:
     """Spread a small scan over every core before costly per-row work.
 
-    A large table scans into many more partitions than the cluster has
-    cores and is returned as it is. A small one may arrive as a single
-    Parquet row group, which one task would then decode alone; it is hash
-    partitioned on ``keys`` into as many partitions as the session's
-    default parallelism. Hash partitioning on the row key keeps a retried
-    task's input identical, unlike round-robin.
+    A small table may arrive as a single Parquet row group, which one task
+    would then decode alone. When the scan has fewer partitions than the
+    session's default parallelism and at most
+    ``SPREAD_MAX_INPUT_PARTITIONS`` of them, it is hash partitioned on
+    ``keys`` into one partition per core. Larger tables are returned as they
+    are. Hash partitioning on the row key keeps a retried task's input
+    identical, unlike round-robin.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    parts = df.rdd.getNumPartitions()
+    if parts >= target or parts > SPREAD_MAX_INPUT_PARTITIONS:
         return df
     return df.repartition(target, *keys)
 

@@ -16,6 +16,13 @@ checkpoint folder without losing or repeating a line:
 Files are picked up in modification-time order; ``max_files_per_trigger``
 bounds the size of a micro-batch. Files whose names start with ``_`` or
 ``.`` are skipped, as in batch reads.
+
+At scale: the file source lists the watched folder on every trigger, so a
+landing folder should be partitioned by time and processed files moved away
+by the process that lands them (the source's own ``cleanSource`` option can
+archive them). Readers of running counts read every batch's update folder;
+a long-running count stream should periodically compact them into one
+snapshot with :func:`read_latest_counts`.
 """
 
 from __future__ import annotations

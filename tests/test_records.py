@@ -55,7 +55,7 @@ def _key(row: dict) -> tuple:
     return tuple((row[c] if row[c] is not None else "\x00NULL") for c in ["file_id", "line_no", "reason", *FIELDS])
 
 
-@pytest.mark.parametrize("name", ["odd", "sf0.001", "sf0.01"])
+@pytest.mark.parametrize("name", ["odd", "sf0.001", "sf0.01", "sf0.1"])
 def test_classify_matches_brute_force(spark, name):
     expected, skipped = brute_force_lines(name)
     assert skipped <= len(expected) // 1000

@@ -181,3 +181,14 @@ def test_command_line_filter_and_report(spark, tmp_path):
     report = str(tmp_path / "report")
     assert main(["report", "language_counts", "--tables", data_dir("sf0.001"), "--output", report]) == 0
     assert spark.read.parquet(report).count() > 0
+
+
+def test_run_request_rejects_bad_arguments_before_reading(spark, tmp_path):
+    from tweetsift.plans import jobs
+
+    files = spark.createDataFrame([(1, str(tmp_path / "missing.json"))], "file_id long, path string")
+    base = {"language": "es", "input_file_ids": [1], "output_path": str(tmp_path / "o"), "bucket": "file://" + str(tmp_path / "b"), "prefix": "p", "save_mode": None}
+    for change in ({"input_file_ids": []}, {"language": None}, {"bucket": ""}, {"bucket": None}, {"save_mode": "merge"}, {"input_file_ids": [2]}):
+        with pytest.raises(ValueError):
+            jobs.run_request(spark, {**base, **change}, files)
+    assert not os.path.exists(tmp_path / "o")

@@ -192,3 +192,11 @@ def test_run_request_rejects_bad_arguments_before_reading(spark, tmp_path):
         with pytest.raises(ValueError):
             jobs.run_request(spark, {**base, **change}, files)
     assert not os.path.exists(tmp_path / "o")
+
+
+def test_compressed_output_reads_back(spark, tmp_path):
+    out = str(tmp_path / "gz")
+    tweets = _tweets(spark, [GOOD, GOOD])
+    sink.write_json_lines(tweets, out, compression="gzip")
+    assert all(f.endswith(".gz") for f in _data_files(out))
+    assert _rows(sink.read_json_lines(spark, out)) == _rows(tweets)

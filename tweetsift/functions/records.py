@@ -65,9 +65,11 @@ def quote(name: str) -> str:
 
 
 def _wrapped(value: str) -> str:
-    # Spark SQL unescapes the \uFEFF escape in this string literal to the
+    # Spark SQL unescapes the \uFEFF escape in these string literals to the
     # byte-order mark itself.
-    return f"concat('[', regexp_replace({quote(value)}, '^\\uFEFF', ''), ']')"
+    v = quote(value)
+    no_bom = f"CASE WHEN startswith({v}, '\\uFEFF') THEN substr({v}, 2) ELSE {v} END"
+    return f"concat('[', {no_bom}, ']')"
 
 
 def decode_once(value: str) -> str:

@@ -106,6 +106,23 @@ def to_text(v):
     return None
 
 
+def key_flags(value: str) -> dict | None:
+    """For a line that is exactly one JSON object: whether each required
+    top-level key is present and holds a value that can be decoded (a value
+    repeating a key inside it cannot); None for any other line."""
+    if value.startswith("\ufeff"):
+        value = value[1:]
+    if value.lstrip().startswith("{'"):
+        raise Unsupported("single-quoted JSON")
+    try:
+        arr, _ = _DECODER.raw_decode("[" + value + "]")
+    except (ValueError, RecursionError):
+        return None
+    if not isinstance(arr, list) or len(arr) != 1 or not isinstance(arr[0], dict):
+        return None
+    return {f"has_{k}": _member(arr[0], k) is not ABSENT for k in ("id", "text", "user", "lang", "timestamp_ms")}
+
+
 def classify_line(value: str) -> tuple[str | None, dict | None]:
     """(reason, fields): reason None and the six fields for a valid tweet."""
     if value.startswith("\ufeff"):

@@ -140,3 +140,18 @@ def test_encode_json_round_trips(spark):
         want = {k: r[k] for k in FIELDS if r[k] is not None}
         assert list(obj) == list(want)
         assert obj == want
+
+
+@pytest.mark.parametrize("name", ["odd", "sf0.01"])
+def test_decode_json_matches_brute_force(spark, name):
+    import pyarrow.parquet as pq
+    from brute_force import key_flags
+
+    table = pq.read_table(f"{data_dir(name)}/tweet_lines.parquet")
+    want = []
+    for file_id, line_no, value in zip(*(table.column(c).to_pylist() for c in ("file_id", "line_no", "value"))):
+        flags = key_flags(value)
+        if flags is not None:
+            want.append((file_id, line_no, *flags.values()))
+    got = [tuple(r) for r in plans.decode_json(spark, data_dir(name)).collect()]
+    assert sorted(got) == sorted(want)

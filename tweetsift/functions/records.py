@@ -24,8 +24,9 @@ How a line is read:
 
 Decoding is split in steps so that every costly expression runs once per
 line: :func:`decode_once` parses the text, :func:`line_facts` takes each
-member's type and integer conversions once, :func:`reason_once` combines
-those facts with cheap comparisons, and :func:`fields` extracts the output
+member's type and integer conversions once, :func:`exact_numbers` re-reads
+the rare lines with exponent integers, :func:`reason_once` combines those
+facts with cheap comparisons, and :func:`fields` extracts the output
 columns, which Spark computes only where a query reads them.
 """
 
@@ -84,8 +85,17 @@ def decode_once(value: str) -> str:
     return f"explode(array(from_json({_wrapped(value)}, '{DECODE_SCHEMA}'))) AS {quote(DECODED)}"
 
 
-def _exact(value: str) -> str:
-    return f"get(from_json({_wrapped(value)}, '{EXACT_SCHEMA}'), 0)"
+def exact_numbers(value: str) -> str:
+    """The line's id, timestamp_ms and user.id read as exact decimals, only
+    for lines that write one of them with an exponent (NULL otherwise).
+
+    It is its own projection: ``from_json`` has no generated code, and
+    keeping it out of the reason and the fields lets those run in
+    whole-stage generated code.
+    """
+    needs = " OR ".join(f"{_fact(name + '_k')} = 'DOUBLE'" for name in LONG_MEMBERS)
+    parsed = f"get(from_json({_wrapped(value)}, '{EXACT_SCHEMA}'), 0)"
+    return f"CASE WHEN {needs} THEN {parsed} END AS {_fact('exact')}"
 
 
 _D = quote(DECODED)
@@ -152,9 +162,9 @@ def _is_number(kind: str) -> str:
     return f"({kind} IN ('BIGINT', 'DOUBLE', 'FLOAT') OR startswith({kind}, 'DECIMAL'))"
 
 
-def _long(name: str, value: str) -> str:
+def _long(name: str) -> str:
     kind, text, plain = _fact(f"{name}_k"), _fact(f"{name}_s"), _fact(f"{name}_l")
-    exact = f"try_cast(({_exact(value)}).{LONG_MEMBERS[name]} AS BIGINT)"
+    exact = f"try_cast({_fact('exact')}.{LONG_MEMBERS[name]} AS BIGINT)"
     integer_text = f"({kind} = 'STRING' AND {text} RLIKE '{_INTEGER_TEXT}')"
     return (
         f"(CASE WHEN {kind} = 'DOUBLE' THEN {exact} "
@@ -171,44 +181,43 @@ def _text(name: str) -> str:
     return f"(CASE WHEN {_is_text(name)} THEN {_fact(name + '_s')} END)"
 
 
-def reason(value: str) -> str:
-    """The drop reason from the columns of :func:`line_facts`: NULL for a
-    valid tweet, otherwise the first failing check in this order: shape,
-    id, text, user, user.id, user.name, lang, timestamp_ms. ``value`` is the
-    raw line's column, read again only for integers written with an
-    exponent."""
+def reason() -> str:
+    """The drop reason from the columns of :func:`line_facts` and
+    :func:`exact_numbers`: NULL for a valid tweet, otherwise the first
+    failing check in this order: shape, id, text, user, user.id, user.name,
+    lang, timestamp_ms."""
     checks = [
         (_fact("malformed"), MALFORMED),
         (f"NOT {_fact('id_p')}", "missing_id"),
-        (f"{_long('id', value)} IS NULL", "invalid_id"),
+        (f"{_long('id')} IS NULL", "invalid_id"),
         (f"NOT {_fact('text_p')}", "missing_text"),
         (f"NOT {_is_text('text')}", "invalid_text"),
         (f"NOT {_fact('user_p')}", "missing_user"),
         (f"NOT {_fact('user_obj')}", "invalid_user"),
-        (f"{_fact('user_id_p')} AND {_long('user_id', value)} IS NULL", "invalid_user_id"),
+        (f"{_fact('user_id_p')} AND {_long('user_id')} IS NULL", "invalid_user_id"),
         (f"{_fact('user_name_p')} AND NOT {_is_text('user_name')}", "invalid_user_name"),
         (f"NOT {_fact('lang_p')}", "missing_lang"),
         (f"NOT {_is_text('lang')}", "invalid_lang"),
         (f"NOT {_fact('timestamp_ms_p')}", "missing_timestamp_ms"),
-        (f"{_long('timestamp_ms', value)} IS NULL", "invalid_timestamp_ms"),
+        (f"{_long('timestamp_ms')} IS NULL", "invalid_timestamp_ms"),
     ]
     return "CASE " + " ".join(f"WHEN {cond} THEN '{label}'" for cond, label in checks) + " END"
 
 
-def reason_once(value: str) -> str:
+def reason_once() -> str:
     """:func:`reason` as a one-row generator, so that filters on the reason
     stop above it instead of copying the checks below it."""
-    return f"explode(array({reason(value)})) AS reason"
+    return f"explode(array({reason()})) AS reason"
 
 
-def fields(value: str) -> dict[str, str]:
+def fields() -> dict[str, str]:
     """The six tweet columns from the facts of a line; each is computed only
     when a query uses it."""
     return {
-        "tweetId": _long("id", value),
+        "tweetId": _long("id"),
         "text": _text("text"),
-        "userId": _long("user_id", value),
+        "userId": _long("user_id"),
         "userName": _text("user_name"),
         "language": _text("lang"),
-        "timestampMs": _long("timestamp_ms", value),
+        "timestampMs": _long("timestamp_ms"),
     }

@@ -41,12 +41,13 @@ def classify(df: DataFrame, value: str = "value", keep_value: bool = True) -> Da
     others = [R.quote(c) for c in _passthrough(df, value)]
     keep = [*others, R.quote(value)] if keep_value else others
     extracted = [
-        f"CASE WHEN reason IS NULL THEN {expr} END AS {R.quote(name)}" for name, expr in R.fields(value).items()
+        f"CASE WHEN reason IS NULL THEN {expr} END AS {R.quote(name)}" for name, expr in R.fields().items()
     ]
     return (
         decode(df, value)
         .selectExpr(*others, R.quote(value), *R.line_facts())
-        .selectExpr("*", R.reason_once(value))
+        .selectExpr("*", R.exact_numbers(value))
+        .selectExpr("*", R.reason_once())
         .selectExpr(*keep, *extracted, "reason")
     )
 

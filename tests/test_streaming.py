@@ -136,6 +136,39 @@ def test_window_count_stream_keeps_late_rows(spark, tmp_path):
         assert r["window_end"] - r["window_start"] == dt.timedelta(hours=1)
 
 
+def _land_all(tmp_path, watch):
+    files = _files(tmp_path)
+    mtime = time.time() - 1000
+    for folder, name, path, _ in files:
+        os.makedirs(os.path.join(watch, folder), exist_ok=True)
+        dest = os.path.join(watch, folder, name)
+        with open(path, "rb") as src, open(dest, "wb") as dst:
+            dst.write(src.read())
+        mtime += 10
+        os.utime(dest, (mtime, mtime))
+    return [line for _, name, _, ls in files if not name.startswith("_") for line in ls]
+
+
+def _stop_after_first_batch(query):
+    deadline = time.time() + 60
+    while time.time() < deadline and not query.recentProgress:
+        time.sleep(0.05)
+    query.stop()
+
+
+def test_count_stream_stopped_midway_stays_exact(spark, tmp_path):
+    watch, output, checkpoint = (str(tmp_path / d) for d in ("watch", "out", "ckpt"))
+    lines = _land_all(tmp_path, watch)
+    _stop_after_first_batch(
+        fs.start_language_count_stream(
+            spark, watch, output, checkpoint, max_files_per_trigger=1, trigger={"processingTime": "0 seconds"}
+        )
+    )
+    fs.start_language_count_stream(spark, watch, output, checkpoint, max_files_per_trigger=1).awaitTermination()
+    want = _expected_tweets(spark, lines).groupBy("language").agg(F.count(F.lit(1)).alias("n_tweets"))
+    assert _rows(fs.read_latest_counts(spark, output, ["language"])) == _rows(want)
+
+
 def test_stream_stopped_midway_resumes_exactly_once(spark, tmp_path):
     watch, output, checkpoint = (str(tmp_path / d) for d in ("watch", "out", "ckpt"))
     files = _files(tmp_path)

@@ -171,23 +171,11 @@ def test_count_stream_stopped_midway_stays_exact(spark, tmp_path):
 
 def test_stream_stopped_midway_resumes_exactly_once(spark, tmp_path):
     watch, output, checkpoint = (str(tmp_path / d) for d in ("watch", "out", "ckpt"))
-    files = _files(tmp_path)
-    mtime = time.time() - 1000
-    for folder, name, path, _ in files:
-        os.makedirs(os.path.join(watch, folder), exist_ok=True)
-        dest = os.path.join(watch, folder, name)
-        with open(path, "rb") as src, open(dest, "wb") as dst:
-            dst.write(src.read())
-        mtime += 10
-        os.utime(dest, (mtime, mtime))
-    running = fs.start_tweet_stream(
-        spark, watch, output, checkpoint, max_files_per_trigger=1, trigger={"processingTime": "0 seconds"}
+    lines = _land_all(tmp_path, watch)
+    _stop_after_first_batch(
+        fs.start_tweet_stream(
+            spark, watch, output, checkpoint, max_files_per_trigger=1, trigger={"processingTime": "0 seconds"}
+        )
     )
-    deadline = time.time() + 60
-    while time.time() < deadline and not running.recentProgress:
-        time.sleep(0.05)
-    running.stop()
-    resumed = fs.start_tweet_stream(spark, watch, output, checkpoint, max_files_per_trigger=1)
-    resumed.awaitTermination()
-    lines = [line for _, name, _, ls in files if not name.startswith("_") for line in ls]
+    fs.start_tweet_stream(spark, watch, output, checkpoint, max_files_per_trigger=1).awaitTermination()
     assert _rows(fs.read_stream_tweets(spark, output)) == _rows(_expected_tweets(spark, lines))

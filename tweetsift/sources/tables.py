@@ -14,10 +14,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Schemas of the archive's tables, given on read so that no file footer has
+# to be opened to infer them.
+TABLE_SCHEMAS = {
+    "tweet_lines": "file_id BIGINT, line_no BIGINT, value STRING",
+    "input_files": "file_id BIGINT, path STRING, collector STRING, arrived_at TIMESTAMP",
+    "filter_runs": (
+        "run_id BIGINT, requested_at TIMESTAMP, language STRING, input_file_ids ARRAY<BIGINT>, "
+        "output_path STRING, bucket STRING, prefix STRING, save_mode STRING"
+    ),
+}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    reader = spark.read
+    if name in TABLE_SCHEMAS:
+        reader = reader.schema(TABLE_SCHEMAS[name])
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 # Largest scan, in input splits, that is worth spreading over all cores

@@ -80,7 +80,10 @@ def to_long(v):
     if isinstance(v, int):
         return _in_range(v)
     if isinstance(v, _Num):
-        return _in_range(int(Decimal(v.text)))
+        d = Decimal(v.text)
+        if d.adjusted() > 19:
+            return None
+        return _in_range(int(d))
     if isinstance(v, str):
         return _in_range(int(v)) if _INT_TEXT.fullmatch(v) else None
     return None

@@ -118,3 +118,16 @@ CASES += [
     (_line(id_='"id":"n/a"'), "invalid_id"),
     (_line(text='"text":{"full_text":"hola"}'), "invalid_text"),
 ]
+
+# Invalid JSON inside a member's value: the whole line is malformed, even
+# though the other members could be read.
+CASES += [
+    (_line(text='"text":"bad escape \\u12"'), "malformed"),
+    (_line(text='"text":"cut \\ud8', user="", lang="", ts=""), "malformed"),
+]
+
+# A key repeated deeper inside user: the line is dropped (the exact reason is
+# not pinned; the decoder cannot hold such a user object).
+DROPPED: list[str] = [
+    _line(user='"user":{"id":7,"name":{"a":1,"a":2}}'),
+]

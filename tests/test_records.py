@@ -155,3 +155,10 @@ def test_decode_json_matches_brute_force(spark, name):
             want.append((file_id, line_no, *flags.values()))
     got = [tuple(r) for r in plans.decode_json(spark, data_dir(name)).collect()]
     assert sorted(got) == sorted(want)
+
+
+def test_lines_with_deep_repeated_keys_are_dropped(spark):
+    from record_cases import DROPPED
+
+    rows = ops.classify(_lines_df(spark, DROPPED)).collect()
+    assert all(r["reason"] is not None for r in rows)

@@ -54,7 +54,7 @@ _INTEGER_TEXT = "^[+-]?[0-9]+$"
 # Column holding the decoded array, and the prefix of the per-member fact
 # columns, between the decoding steps.
 DECODED = "_decoded"
-_FACT = "_f_"
+FACT = "_f_"
 
 # Members that hold integers, with their path inside the exact reading.
 LONG_MEMBERS = {"id": "id", "timestamp_ms": "timestamp_ms", "user_id": "user.id"}
@@ -85,6 +85,22 @@ def decode_once(value: str) -> str:
     return f"explode(array(from_json({_wrapped(value)}, '{DECODE_SCHEMA}'))) AS {quote(DECODED)}"
 
 
+def broken_json(value: str) -> str:
+    """True for a line whose text is not valid JSON although the decode kept
+    some members.
+
+    The decoder gives up on a member whose value it cannot read and keeps
+    the others, so a line broken inside one member (a bad escape in its
+    text, say) would look like a line merely missing that member. Only lines
+    with a missing member can be such lines, so only they are parsed again,
+    as a whole, to tell the two apart; a line that does not parse is
+    malformed.
+    """
+    missing = " OR ".join(f"NOT {_fact(k + '_p')}" for k in ("id", "text", "user", "lang", "timestamp_ms"))
+    check = f"json_array_length({_wrapped(value)}) IS NULL"
+    return f"CASE WHEN NOT {_fact('malformed')} AND ({missing}) THEN {check} ELSE false END AS {_fact('broken')}"
+
+
 def exact_numbers(value: str) -> str:
     """The line's id, timestamp_ms and user.id read as exact decimals, only
     for lines that write one of them with an exponent (NULL otherwise).
@@ -151,11 +167,11 @@ def line_facts() -> list[str]:
         facts[f"{name}_s"] = f"try_variant_get({v}, '$', 'string')"
         if name in LONG_MEMBERS:
             facts[f"{name}_l"] = f"try_variant_get({v}, '$', 'bigint')"
-    return [f"{expr} AS {quote(_FACT + name)}" for name, expr in facts.items()]
+    return [f"{expr} AS {quote(FACT + name)}" for name, expr in facts.items()]
 
 
 def _fact(name: str) -> str:
-    return quote(_FACT + name)
+    return quote(FACT + name)
 
 
 def _is_number(kind: str) -> str:
@@ -182,12 +198,12 @@ def _text(name: str) -> str:
 
 
 def reason() -> str:
-    """The drop reason from the columns of :func:`line_facts` and
-    :func:`exact_numbers`: NULL for a valid tweet, otherwise the first
+    """The drop reason from the columns of :func:`line_facts`,
+    :func:`broken_json` and :func:`exact_numbers`: NULL for a valid tweet, otherwise the first
     failing check in this order: shape, id, text, user, user.id, user.name,
     lang, timestamp_ms."""
     checks = [
-        (_fact("malformed"), MALFORMED),
+        (f"{_fact('malformed')} OR {_fact('broken')}", MALFORMED),
         (f"NOT {_fact('id_p')}", "missing_id"),
         (f"{_long('id')} IS NULL", "invalid_id"),
         (f"NOT {_fact('text_p')}", "missing_text"),

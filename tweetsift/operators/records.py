@@ -46,7 +46,7 @@ def classify(df: DataFrame, value: str = "value", keep_value: bool = True) -> Da
     return (
         decode(df, value)
         .selectExpr(*others, R.quote(value), *R.line_facts())
-        .selectExpr("*", R.exact_numbers(value))
+        .selectExpr("*", R.exact_numbers(value), R.broken_json(value))
         .selectExpr("*", R.reason_once())
         .selectExpr(*keep, *extracted, "reason")
     )
@@ -67,12 +67,14 @@ def key_presence(df: DataFrame, value: str = "value", keep: list[str] | None = N
     """One row per line that holds exactly one JSON object, with a
     ``has_<key>`` flag for each required top-level key (true even when the
     key holds JSON null). Other lines give no row."""
-    keep = list(keep or [])
-    flags = [f"{R.has_key(k)} AS has_{k}" for k in REQUIRED_KEYS]
+    keep = [R.quote(c) for c in (keep or [])]
+    flags = [f"{R.has_key(k)} AS {R.quote(R.FACT + k + '_p')}" for k in REQUIRED_KEYS]
     return (
-        decode(df.select(*keep, value), value)
-        .where(f"NOT {R.is_malformed()}")
-        .selectExpr(*[R.quote(c) for c in keep], *flags)
+        decode(df.select(*(keep or []), value), value)
+        .selectExpr(*keep, R.quote(value), f"{R.is_malformed()} AS {R.quote(R.FACT + 'malformed')}", *flags)
+        .selectExpr("*", R.broken_json(value))
+        .where(f"NOT {R.quote(R.FACT + 'malformed')} AND NOT {R.quote(R.FACT + 'broken')}")
+        .selectExpr(*keep, *[f"{R.quote(R.FACT + k + '_p')} AS has_{k}" for k in REQUIRED_KEYS])
     )
 
 

@@ -59,11 +59,16 @@ def order(rows):
     return sorted(map(tuple, rows), key=repr)
 
 
+def grouped(df, **options):
+    rows = group_near_duplicates(df, **options).drop("text_id").collect()
+    return order(rows)
+
+
 def test_matches_brute_force_on_a_small_corpus(spark):
     table = pq.read_table(f"{data_dir('sf0.01')}/documents.parquet", columns=["doc_id", "text"])
     rows = list(zip(*(c.to_pylist() for c in table.columns)))
     df = spark.createDataFrame(rows, "doc_id long, text string")
-    assert order(group_near_duplicates(df, shingle_words=4).collect()) == order(brute_force(rows, 4))
+    assert grouped(df, shingle_words=4) == order(brute_force(rows, 4))
 
 
 def test_large_family_of_edited_copies(spark, monkeypatch):
@@ -78,7 +83,7 @@ def test_large_family_of_edited_copies(spark, monkeypatch):
             words[rng.randrange(len(words))] = f"x{rng.randrange(10_000)}"
         rows.append((1000 - i, " ".join(words)))
     df = spark.createDataFrame(rows, "doc_id long, text string")
-    assert order(group_near_duplicates(df).collect()) == order(brute_force(rows, 5))
+    assert grouped(df) == order(brute_force(rows, 5))
 
 
 def test_odd_rows(spark):
@@ -86,7 +91,7 @@ def test_odd_rows(spark):
         (5, None), (4, ""), (3, " \n"), (9, "one two"), (8, "ONE two"), (7, "one two three"),
         (2, "é a b c d e f"), (2, "é a b c d e f"), (None, "É a b c d e f"), (None, "lonely text"),
         (1, "q " * 40_000), (6, "q " * 9),
-    ]
+    ] 
     rows = [(k, t) for k, t in rows]
     df = spark.createDataFrame([(*r, 1, 2) for r in rows], "doc_id long, text string, component long, n_a long")
     got = {(r.doc_id, r.n_shingles, r.component_id) for r in group_near_duplicates(df).collect()}
@@ -96,6 +101,14 @@ def test_odd_rows(spark):
     assert group_near_duplicates(df.limit(0)).count() == 0
 
 
+def test_dropping_keeps_one_of_each_group(spark):
+    rows = [(3, "a b c d e f", 1), (1, "A b c d e f", 2), (2, "g", 3), (2, "g", 4), (None, None, 5), (2, "h", 6)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, kept int")
+    left = near_duplicates.drop_near_duplicates(df)
+    assert left.columns == df.columns
+    assert sorted(r.text or "" for r in left.collect()) == ["", "A b c d e f", "g", "h"]
+
+
 def test_estimates_follow_the_overlap():
     rng = np.random.default_rng(1)
     pool = rng.integers(0, 1 << 63, 4000, dtype=np.uint64)

@@ -261,12 +261,14 @@ def group_near_duplicates(
     shingle_words: int = SHINGLE_WORDS,
     min_percent: int = MIN_PERCENT,
 ) -> DataFrame:
-    """One row per document: the key, ``n_shingles``, ``component_id`` (the
-    smallest key among the documents it belongs with) and ``kept``.
+    """One row per document: the key, ``text_id`` (a hash of the text),
+    ``n_shingles``, ``component_id`` (the smallest key among the documents it
+    belongs with) and ``kept``.
 
     ``kept`` is true for the row with that key; rows that repeat it are all
-    kept. Null and empty texts belong with nothing and stay. A null key is never the smallest unless all keys of the group are
-    null; its ``component_id`` then is null. Other columns are left out.
+    kept. Null and empty texts belong with nothing and stay. A null key is never
+    the smallest unless all keys of the group are null; its ``component_id``
+    then is null. Other columns are left out.
     """
     body = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
     body = body.withColumn("text_id", F.xxhash64("text"))
@@ -276,8 +278,7 @@ def group_near_duplicates(
         ),
         "sketches",
     )
-    sets = sketched.where("n_shingles > 0").dropDuplicates(["set_id"])
-    sets = stored(sets, "sets")
+    sets = stored(sketched.where("n_shingles > 0").dropDuplicates(["set_id"]), "sets")
     families = components(_candidate_links(sets)).select(
         F.col("node").alias("set_id"), F.col("component").alias("family")
     )
@@ -293,16 +294,30 @@ def group_near_duplicates(
     )
     rows = body.select("key", "text_id").join(set_of, "text_id")
     first = rows.where("n_shingles > 0").groupBy("component").agg(F.min("key").alias("first"))
-    rows = rows.join(first, "component", "left")
+    rows = rows.join(stored(first, "first-keys"), "component", "left")
     alone = F.col("n_shingles") == 0
     return rows.select(
         F.col("key").alias(key),
+        "text_id",
         "n_shingles",
         F.when(alone, F.col("key")).otherwise(F.col("first")).alias("component_id"),
         (alone | F.col("key").eqNullSafe(F.col("first"))).alias("kept"),
     )
 
 
+def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Keep the document with the smallest key of each group.
+
+    Of rows that repeat both key and text one stays. All columns stay.
+    """
+    groups = group_near_duplicates(docs, key, text)
+    dropped = groups.where("NOT kept").select(F.col(key).alias("_key"), F.col("text_id").alias("_dropped"))
+    rows = docs.withColumn("_text_id", F.xxhash64(F.coalesce(text, F.lit(""))))
+    same = (F.col("_text_id") == F.col("_dropped")) & rows[key].eqNullSafe(F.col("_key"))
+    return rows.join(dropped, same, "left_anti").dropDuplicates([key, "_text_id"]).select(*docs.columns)
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose sets of four-word runs overlap by 80 percent."""
-    return group_near_duplicates(tables.documents(spark, folder), shingle_words=4)
+    groups = group_near_duplicates(tables.documents(spark, folder), shingle_words=4)
+    return groups.select("doc_id", "n_shingles", "component_id", "kept")

@@ -126,3 +126,11 @@ def ngram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     for i in range(n):
         total = total * np.uint64(_BASE) + hashes[i : i + size]
     return mix(total)
+
+
+def range_hashes(hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of the words from each start up to each end, whatever their number."""
+    up, down = _power_tables(max(len(hashes), BLOCK_BYTES) + 1)
+    total = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * up[: len(hashes)], out=total[1:])
+    return mix((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64))

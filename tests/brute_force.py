@@ -95,8 +95,6 @@ def to_text(v):
     if isinstance(v, bool):
         return "true" if v else "false"
     if isinstance(v, int):
-        if len(str(abs(v))) > 38:
-            raise Unsupported("integer text beyond 38 digits")
         return str(v)
     if isinstance(v, _Num):
         if "e" in v.text.lower() or len(v.text) > 38:
@@ -111,8 +109,7 @@ def to_text(v):
 
 def key_flags(value: str) -> dict | None:
     """For a line that is exactly one JSON object: whether each required
-    top-level key is present and holds a value that can be decoded (a value
-    repeating a key inside it cannot); None for any other line."""
+    top-level key is present, whatever it holds; None for any other line."""
     if value.startswith("\ufeff"):
         value = value[1:]
     if value.lstrip().startswith("{'"):
@@ -123,7 +120,7 @@ def key_flags(value: str) -> dict | None:
         return None
     if not isinstance(arr, list) or len(arr) != 1 or not isinstance(arr[0], dict):
         return None
-    return {f"has_{k}": _member(arr[0], k) is not ABSENT for k in ("id", "text", "user", "lang", "timestamp_ms")}
+    return {f"has_{k}": k in arr[0] for k in ("id", "text", "user", "lang", "timestamp_ms")}
 
 
 def classify_line(value: str) -> tuple[str | None, dict | None]:

@@ -162,3 +162,16 @@ def test_lines_with_deep_repeated_keys_are_dropped(spark):
 
     rows = ops.classify(_lines_df(spark, DROPPED)).collect()
     assert all(r["reason"] is not None for r in rows)
+
+
+def test_rare_lines(spark):
+    digits = "12345678901234567890123456789012345678901"
+    lines = [
+        GOOD.replace('"id":7', '"id":7,"id":8'),
+        GOOD.replace('"ana"', digits),
+        GOOD.replace('"ana"', "-" + digits),
+    ]
+    df = spark.createDataFrame([(v,) for v in lines], "value string")
+    flags = ops.key_presence(df).collect()
+    assert len(flags) == 3 and all(all(r) for r in flags)
+    assert [r.userName for r in ops.parse_tweets(df).collect()] == [digits, "-" + digits]

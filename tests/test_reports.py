@@ -169,3 +169,18 @@ def test_language_near_miss_report(spark, name):
     got = reports.language_near_miss_report(spark, data_dir(name))
     assert _spark_rows(got, cols) == _rows(want, cols)
     assert "es" not in {r["language"] for r in got.collect()}
+
+
+def test_estimates_stay_within_five_percent_for_any_number_of_authors(spark):
+    """Thousands of groups of 1 to 40 authors, and some large ones."""
+    small = spark.range(3000).selectExpr("id AS g", "int(id % 40) + 1 AS n")
+    large = spark.createDataFrame([(10_000 + i, 100_000 + 7 * i) for i in range(6)], "g long, n int")
+    ids = small.union(large).selectExpr("g", "n", "explode(sequence(1, n)) AS i").selectExpr("g", "n", "xxhash64(g, i) AS u")
+    groups = ids.groupBy("g", "n").agg(reports.approx_users("u").alias("a"))
+    assert groups.where("abs(a - n) > 0.05 * n").count() == 0
+    assert spark.sql("SELECT CAST(NULL AS BIGINT) u").agg(reports.approx_users("u").alias("a")).first().a == 0
+
+
+def test_tags_are_stripped_of_white_space_of_any_script(spark):
+    df = spark.createDataFrame([("\u00a0ES\u3000",), (" es",), ("e s",)], "t string")
+    assert [r.n for r in df.select(reports.normalize_tag(df.t).alias("n")).collect()] == ["es", "es", "e s"]

@@ -141,6 +141,14 @@ def test_language_split_gives_one_dataset_per_exact_tag(spark, tmp_path):
     assert sorted(r["language"] for r in back.collect()) == sorted(["es", "ES", "es ", ""])
 
 
+def test_long_language_tags_get_names_of_their_own(spark, tmp_path):
+    tags = ["x" * 1000, "x" * 999 + "y", "\u8a9e" * 17, "\u8a9e" * 40, "es"]
+    names = spark.createDataFrame([(t,) for t in tags], "t string").select(outputs.language_dataset_name(F.col("t")).alias("n"))
+    assert names.distinct().count() == len(tags)
+    names.withColumn("v", F.col("n")).write.partitionBy("n").json(str(tmp_path / "tags"))
+    assert spark.read.json(str(tmp_path / "tags")).count() == len(tags)
+
+
 @pytest.mark.parametrize("name", ["odd", "sf0.01"])
 def test_reject_quarantine_job(spark, name, tmp_path):
     rows, _ = brute_force_lines(name)

@@ -117,14 +117,14 @@ def test_language_count_stream(spark, tmp_path):
         tmp_path, lambda w, o, c: fs.start_language_count_stream(spark, w, o, c, max_files_per_trigger=1)
     )
     want = _expected_tweets(spark, lines).groupBy("language").agg(F.count(F.lit(1)).alias("n_tweets"))
-    assert _rows(fs.read_latest_counts(spark, out, ["language"])) == _rows(want)
+    assert _rows(fs.read_latest_counts(spark, out, fs.LANGUAGE_COUNTS)) == _rows(want)
 
 
 def test_window_count_stream_keeps_late_rows(spark, tmp_path):
     out, lines = _land_and_run(
         tmp_path, lambda w, o, c: fs.start_window_count_stream(spark, w, o, c, max_files_per_trigger=1)
     )
-    got = fs.read_latest_counts(spark, out, ["window_start", "window_end", "language"])
+    got = fs.read_latest_counts(spark, out, fs.WINDOW_COUNTS)
     tweets = _expected_tweets(spark, lines).collect()
     want = {}
     for t in tweets:
@@ -166,7 +166,7 @@ def test_count_stream_stopped_midway_stays_exact(spark, tmp_path):
     )
     fs.start_language_count_stream(spark, watch, output, checkpoint, max_files_per_trigger=1).awaitTermination()
     want = _expected_tweets(spark, lines).groupBy("language").agg(F.count(F.lit(1)).alias("n_tweets"))
-    assert _rows(fs.read_latest_counts(spark, output, ["language"])) == _rows(want)
+    assert _rows(fs.read_latest_counts(spark, output, fs.LANGUAGE_COUNTS)) == _rows(want)
 
 
 def test_stream_stopped_midway_resumes_exactly_once(spark, tmp_path):
@@ -179,3 +179,29 @@ def test_stream_stopped_midway_resumes_exactly_once(spark, tmp_path):
     )
     fs.start_tweet_stream(spark, watch, output, checkpoint, max_files_per_trigger=1).awaitTermination()
     assert _rows(fs.read_stream_tweets(spark, output)) == _rows(_expected_tweets(spark, lines))
+
+
+def test_every_possible_time_counts_and_impossible_ones_do_no_harm(spark, tmp_path):
+    times = [9_000_000_000_001, 1_714_521_600_000_000, -(2**63), 2**63 - 1, -62_135_596_800_001]
+    watch = tmp_path / "watch"
+    watch.mkdir()
+    (watch / "a.json").write_text("\n".join(_hour_line(i, "es", t) for i, t in enumerate(times)))
+    out = str(tmp_path / "out")
+    fs.start_window_count_stream(spark, str(watch), out, str(tmp_path / "ckpt")).awaitTermination()
+    counts = fs.read_latest_counts(spark, out, fs.WINDOW_COUNTS)
+    got = {(r.s, r.n_tweets) for r in counts.select(F.unix_micros("window_start").alias("s"), "n_tweets").collect()}
+    hour = 3_600_000
+    assert got == {(t // hour * hour * 1000, 1) for t in (times[0], times[1], times[4])}
+
+
+def test_files_much_older_than_the_newest_are_read(spark, tmp_path):
+    watch, out, ckpt = (str(tmp_path / d) for d in ("watch", "out", "ckpt"))
+    os.makedirs(watch)
+    assert fs.read_latest_counts(spark, out, fs.LANGUAGE_COUNTS).count() == 0
+    for name, days in (("new.json", 0), ("old.json", 9), ("older.json", 400)):
+        path = os.path.join(watch, name)
+        with open(path, "w") as file:
+            file.write(_hour_line(days, "es", 1714521600000))
+        os.utime(path, (time.time() - days * 86_400,) * 2)
+        fs.start_language_count_stream(spark, watch, out, ckpt).awaitTermination()
+    assert [tuple(r) for r in fs.read_latest_counts(spark, out, fs.LANGUAGE_COUNTS).collect()] == [("es", 3)]

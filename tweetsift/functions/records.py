@@ -59,6 +59,10 @@ FACT = "_f_"
 # Members that hold integers, with their path inside the exact reading.
 LONG_MEMBERS = {"id": "id", "timestamp_ms": "timestamp_ms", "user_id": "user.id"}
 
+# Members that hold text, likewise, and the schema that reads them as written.
+TEXT_MEMBERS = {"text": "text", "lang": "lang", "user_name": "user.name"}
+TEXT_SCHEMA = "array<struct<text:string,lang:string,user:struct<name:string>>>"
+
 
 def quote(name: str) -> str:
     """A column name quoted for Spark SQL."""
@@ -101,6 +105,15 @@ def broken_json(value: str) -> str:
     return f"CASE WHEN NOT {_fact('malformed')} AND ({missing}) THEN {check} ELSE false END AS {_fact('broken')}"
 
 
+def exact_texts(value: str) -> str:
+    """The line's text members as written, only for lines that hold a number
+    there which was read as a double (NULL otherwise): an integer of more than
+    38 digits keeps all of them this way."""
+    needs = " OR ".join(f"{_fact(name + '_k')} = 'DOUBLE'" for name in TEXT_MEMBERS)
+    parsed = f"get(from_json({_wrapped(value)}, '{TEXT_SCHEMA}'), 0)"
+    return f"CASE WHEN {needs} THEN {parsed} END AS {_fact('texts')}"
+
+
 def exact_numbers(value: str) -> str:
     """The line's id, timestamp_ms and user.id read as exact decimals, only
     for lines that write one of them with an exponent (NULL otherwise).
@@ -125,6 +138,14 @@ def has_key(key: str) -> str:
     return f"{_RECORD}.{key} IS NOT NULL"
 
 
+def listed_key(value: str, key: str) -> str:
+    """Whether the object of a line has ``key``. The decoder leaves out a
+    member whose value repeats a key, so a member that seems to be missing is
+    looked up among the object's keys."""
+    keys = f"json_object_keys(trim(LEADING '\\uFEFF' FROM {quote(value)}))"
+    return f"({_fact(key + '_p')} OR coalesce(array_contains({keys}, '{key}'), false))"
+
+
 def is_malformed() -> str:
     """True unless the decoded line is exactly one JSON object."""
     return _MALFORMED
@@ -194,7 +215,11 @@ def _is_text(name: str) -> str:
 
 
 def _text(name: str) -> str:
-    return f"(CASE WHEN {_is_text(name)} THEN {_fact(name + '_s')} END)"
+    written = f"{_fact('texts')}.{TEXT_MEMBERS[name]}"
+    return (
+        f"(CASE WHEN {_fact(name + '_k')} = 'DOUBLE' AND {written} RLIKE '{_INTEGER_TEXT}' THEN {written} "
+        f"WHEN {_is_text(name)} THEN {_fact(name + '_s')} END)"
+    )
 
 
 def reason() -> str:

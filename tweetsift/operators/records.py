@@ -46,7 +46,7 @@ def classify(df: DataFrame, value: str = "value", keep_value: bool = True) -> Da
     return (
         decode(df, value)
         .selectExpr(*others, R.quote(value), *R.line_facts())
-        .selectExpr("*", R.exact_numbers(value), R.broken_json(value))
+        .selectExpr("*", R.exact_numbers(value), R.exact_texts(value), R.broken_json(value))
         .selectExpr("*", R.reason_once())
         .selectExpr(*keep, *extracted, "reason")
     )
@@ -74,7 +74,7 @@ def key_presence(df: DataFrame, value: str = "value", keep: list[str] | None = N
         .selectExpr(*keep, R.quote(value), f"{R.is_malformed()} AS {R.quote(R.FACT + 'malformed')}", *flags)
         .selectExpr("*", R.broken_json(value))
         .where(f"NOT {R.quote(R.FACT + 'malformed')} AND NOT {R.quote(R.FACT + 'broken')}")
-        .selectExpr(*keep, *[f"{R.quote(R.FACT + k + '_p')} AS has_{k}" for k in REQUIRED_KEYS])
+        .selectExpr(*keep, *[f"{R.listed_key(value, k)} AS has_{k}" for k in REQUIRED_KEYS])
     )
 
 
@@ -103,4 +103,4 @@ def to_json_lines(df: DataFrame, columns: list[str] | None = None, name: str = "
     """
     columns = columns or TWEET_COLUMNS
     others = [c for c in df.columns if c not in columns]
-    return df.select(*others, F.to_json(F.struct(*columns)).alias(name))
+    return df.select(*others, F.to_json(F.struct(*columns), {"ignoreNullFields": "true"}).alias(name))

@@ -13,6 +13,8 @@ assumes a particular storage layout.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import json
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +24,7 @@ from tweetsift.operators import records as ops
 from tweetsift.schema import TWEET_COLUMNS
 from tweetsift.sinks.json_lines import normalize_save_mode, read_json_lines, write_json_lines
 from tweetsift.sinks.publish import DEFAULT_PREFIX, dataset_name, publish_uri
+from tweetsift.sinks.run_folders import holds_other_runs, is_finished, run_folder, write_run
 from tweetsift.sources.text_files import read_lines
 
 MICROS_PER_DAY = 86_400_000_000
@@ -35,10 +38,13 @@ def tweets_from_files(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
 def check_arguments(
     language: str | None,
     input_paths: Sequence[str],
+    output_path: str,
     bucket: str | None,
     save_mode: str | None,
 ) -> None:
     """Reject unusable arguments before any data is read."""
+    if not dataset_name(output_path):
+        raise ValueError("the output path must end in the name of the result")
     if len(input_paths) == 0:
         raise ValueError("no input files given")
     if language is None:
@@ -56,21 +62,35 @@ def language_filter_job(
     bucket: str,
     prefix: str | None = DEFAULT_PREFIX,
     save_mode: str | None = None,
+    run_key: str | None = None,
 ) -> str:
     """Keep valid tweets in ``language`` from all inputs, write them as JSON
     lines to ``output_path`` and publish them under ``bucket``/``prefix``.
 
     A file listed twice contributes its rows twice. The output follows
-    ``save_mode`` (default errorifexists). Publishing re-reads the written
-    output instead of decoding the inputs again, so the published rows are
-    exactly the output's rows. Returns the published location.
+    ``save_mode`` (default errorifexists). Returns the published location.
+
+    Output and published rows lie in a folder named by ``run_key`` (by default
+    a digest of language and inputs). A run started again after a stop replaces
+    its own rows in both places and leaves those of other runs, so nothing is
+    doubled or missing. Publishing copies what this run has written instead of
+    decoding the inputs again.
     """
     input_paths = list(input_paths)
-    check_arguments(language, input_paths, bucket, save_mode)
+    check_arguments(language, input_paths, output_path, bucket, save_mode)
     uri = publish_uri(bucket, prefix, dataset_name(output_path))
+    key = run_key or hashlib.sha256(json.dumps([language, input_paths]).encode()).hexdigest()[:16]
+    mode = normalize_save_mode(save_mode)
+    if mode not in ("append", "overwrite"):
+        taken = is_finished(spark, uri, key) or any(holds_other_runs(spark, p, key) for p in (output_path, uri))
+        if taken and mode == "ignore":
+            return uri
+        if taken:
+            raise FileExistsError(f"{output_path} or {uri} already holds a result")
     tweets = ops.filter_language(tweets_from_files(spark, input_paths), language)
-    write_json_lines(tweets, output_path, mode=save_mode)
-    write_json_lines(read_json_lines(spark, output_path), uri, mode=save_mode)
+    write_run(tweets, output_path, key, replace_all=mode == "overwrite")
+    written = read_json_lines(spark, run_folder(output_path, key))
+    write_run(written, uri, key, replace_all=mode == "overwrite")
     return uri
 
 
@@ -83,7 +103,7 @@ def run_request(spark: SparkSession, run: dict, files: DataFrame) -> str:
     the run before any tweet is read.
     """
     ids = list(run["input_file_ids"] or [])
-    check_arguments(run.get("language"), ids, run.get("bucket"), run.get("save_mode"))
+    check_arguments(run.get("language"), ids, run["output_path"], run.get("bucket"), run.get("save_mode"))
     wanted = sorted(set(ids))
     found = {
         r["file_id"]: r["path"]
@@ -100,13 +120,18 @@ def run_request(spark: SparkSession, run: dict, files: DataFrame) -> str:
         run["bucket"],
         run.get("prefix"),
         run.get("save_mode"),
+        run_key=str(run["run_id"]) if run.get("run_id") is not None else None,
     )
 
 
 def ingest_archive(
     spark: SparkSession, input_paths: Sequence[str], output_path: str, save_mode: str | None = None
 ) -> str:
-    """Write every valid tweet of all inputs, any language, as JSON lines."""
+    """Write every valid tweet of all inputs, any language, as JSON lines.
+
+    Inputs may be files, folders or patterns such as ``raw/2024/05/*/*``, so
+    the list need not grow with the archive.
+    """
     input_paths = list(input_paths)
     if not input_paths:
         raise ValueError("no input files given")

@@ -14,6 +14,7 @@ is not visible to the executors.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -22,15 +23,25 @@ from pyspark.sql import SparkSession
 _CONF_KEY = "spark.checkpoint.dir"
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI: without a scheme it lies in the session's
+    default file system; with one it stays as it is."""
+    if "://" in path:
+        return path.rstrip("/")
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    system = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    uri = hadoop_path.makeQualified(system.getUri(), system.getWorkingDirectory()).toString()
+    # Hadoop writes file:/x where the URI form is file:///x.
+    return re.sub(r"^(\w+):/(?!/)", r"\1:///", uri).rstrip("/")
+
+
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set up if the session has
-    none."""
-    configured = spark.conf.get(_CONF_KEY, None)
+    """The URI of the session's shared checkpoint folder, set up if the
+    session has none."""
+    configured = spark.conf.get(_CONF_KEY, None) or spark.sparkContext.getCheckpointDir()
     if configured:
-        return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
+        return qualified(spark, configured)
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(
             "set spark.checkpoint.dir to a folder every executor can reach; "
@@ -38,9 +49,9 @@ def shared_dir(spark: SparkSession) -> str:
         )
     local = tempfile.mkdtemp(prefix="tweetsift-")
     spark.sparkContext.setCheckpointDir(local)
-    return local
+    return qualified(spark, local)
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
-    """A new, not yet existing folder path under the shared folder."""
+    """The URI of a new, not yet existing folder under the shared folder."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"

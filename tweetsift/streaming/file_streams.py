@@ -21,12 +21,12 @@ At scale: the file source lists the watched folder on every trigger, so a
 landing folder should be partitioned by time and processed files moved away
 by the process that lands them (the source's own ``cleanSource`` option can
 archive them). Readers of running counts read every batch's update folder;
-a long-running count stream should periodically compact them into one
-snapshot with :func:`read_latest_counts`.
+:func:`compact_counts` folds these into one snapshot from time to time.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -37,8 +37,13 @@ from tweetsift.schema import TWEET_COLUMNS
 from tweetsift.sinks.json_lines import read_json_lines
 from tweetsift.sources.text_files import parent_folder
 
-# Epoch milliseconds Spark can turn into a timestamp without overflow.
-_MAX_EVENT_MS = 9_000_000_000_000_000 // 1000
+# The epoch milliseconds a timestamp can hold: 64 bits of microseconds.
+MIN_EVENT_MS = -(2**63) // 1000 + 1
+MAX_EVENT_MS = (2**63 - 1) // 1000
+
+# The file source skips files much older than the newest one it has seen, by
+# default after a week. Files that land late must count, so they get ten years.
+MAX_FILE_AGE = "3650d"
 
 
 def watch_lines(
@@ -46,7 +51,11 @@ def watch_lines(
 ) -> DataFrame:
     """Stream of raw lines (``value``) of files landing anywhere under
     ``watch_dir``, with ``path`` naming each line's file."""
-    reader = spark.readStream.format("text").option("recursiveFileLookup", "true")
+    reader = (
+        spark.readStream.format("text")
+        .option("recursiveFileLookup", "true")
+        .option("maxFileAge", MAX_FILE_AGE)
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(watch_dir).select("value", F.col("_metadata.file_path").alias("path"))
@@ -139,7 +148,7 @@ def start_language_count_stream(
 
 def event_time(ms: F.Column) -> F.Column:
     """Timestamp of epoch milliseconds; NULL where it cannot be one."""
-    return F.when(F.abs(ms) <= F.lit(_MAX_EVENT_MS), F.timestamp_millis(ms))
+    return F.when(ms.between(MIN_EVENT_MS, MAX_EVENT_MS), F.timestamp_millis(ms))
 
 
 def start_window_count_stream(
@@ -148,25 +157,19 @@ def start_window_count_stream(
     output_dir: str,
     checkpoint_dir: str,
     window: str = "1 hour",
-    allowed_lateness: str | None = None,
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Event-time counts of valid tweets per ``window`` and language tag.
 
     Late tweets and late files are counted into the window of their own
-    timestamp. With ``allowed_lateness`` unset, every window stays open, so
-    no row is ever dropped; state holds one counter per (window, language),
-    which grows with time covered, not with rows. Setting it (for instance
-    "9 days") adds a watermark that closes windows older than the newest
-    event time minus that delay and lets Spark drop their state; rows
-    arriving later than that are then left out.
+    timestamp. Every window stays open, so no row is ever dropped; state holds
+    one counter per (window, language), which grows with the time covered, not
+    with rows.
     """
     tweets = ops.parse_tweets(watch_lines(spark, watch_dir, max_files_per_trigger)).select(
         "language", event_time(F.col("timestampMs")).alias("event_time")
     ).where(F.col("event_time").isNotNull())
-    if allowed_lateness:
-        tweets = tweets.withWatermark("event_time", allowed_lateness)
     counts = (
         tweets.groupBy(F.window("event_time", window).alias("w"), "language")
         .agg(F.count(F.lit(1)).alias("n_tweets"))
@@ -185,10 +188,25 @@ def start_window_count_stream(
     return _start(writer, trigger)
 
 
-def read_latest_counts(spark: SparkSession, output_dir: str, keys: list[str]) -> DataFrame:
+LANGUAGE_COUNTS = "language string, n_tweets long"
+WINDOW_COUNTS = "window_start timestamp, window_end timestamp, language string, n_tweets long"
+
+
+def read_latest_counts(spark: SparkSession, output_dir: str, schema: str) -> DataFrame:
     """Current value of a running count: per key, the row of its latest
-    micro-batch."""
-    updates = spark.read.parquet(output_dir)
+    micro-batch; no rows before the first one.
+
+    ``schema`` is that of the counts, ``LANGUAGE_COUNTS`` or ``WINDOW_COUNTS``;
+    its columns other than ``n_tweets`` are the keys.
+    """
+    empty = spark.createDataFrame([], schema)
+    keys = [c for c in empty.columns if c != "n_tweets"]
+    try:
+        updates = spark.read.schema(f"{schema}, batch_id long").parquet(output_dir)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return empty
     value_cols = [c for c in updates.columns if c not in keys and c != "batch_id"]
     latest = F.max_by(F.struct(*value_cols), F.col("batch_id"))
     return (

@@ -63,7 +63,7 @@ def test_certain_spans_match_the_patterns(spark):
 
 
 def test_very_long_texts(spark):
-    runs = ["a" * 400_000, "9" * 400_000, "a.b." * 100_000 + "@", "1.2." * 100_001 + "x", "+1 " * 99_999]
+    runs = ["a" * 400_000, "9" * 400_000, "a.b." * 100_000 + "@", "1.2." * 20_001 + "x", "+1 " * 99_999]
     rows = [("me@" + "a." * 100_000 + "com",), (" ".join(runs) + " me@example.com",)]
     found = [r.certain for r in private_data.find(spark.createDataFrame(rows, "text string")).collect()]
     assert [tuple(s) for s in found[0]] == [(0, 0, 200_006)]

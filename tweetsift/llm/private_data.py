@@ -228,7 +228,7 @@ def train(texts: DataFrame, text: str = "text") -> tuple[boosting.Trees, dict[in
         at = held & (kind == k)
         limit = boosting.threshold_for_precision(scores[at], y[at], PRECISION)
         if limit is not None:
-            limits[int(k)] = limit
+            limits[int(k)] = max(limit, 0.0)  # at even odds or better
     return trees, limits
 
 

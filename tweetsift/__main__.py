@@ -20,7 +20,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tweetsift.plans import jobs, records, reports, runs
+from tweetsift.plans import jobs, monitoring, records, reports, runs
 from tweetsift.sinks.publish import DEFAULT_PREFIX
 
 REPORTS = {
@@ -39,6 +39,11 @@ REPORTS = {
     "output_conflict_report": runs.output_conflict_report,
     "publish_location_resolve": runs.publish_location_resolve,
     "run_output_counts": runs.run_output_counts,
+    "run_missed_tweets_report": runs.run_missed_tweets_report,
+    "language_drift_report": monitoring.language_drift_report,
+    "late_arrival_report": monitoring.late_arrival_report,
+    "collector_outage_report": monitoring.collector_outage_report,
+    "hashtag_trends": monitoring.hashtag_trends,
 }
 
 

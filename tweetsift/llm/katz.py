@@ -7,17 +7,18 @@ weights are computed from the sums over each context's own n-grams, so the
 probabilities of all words, an unknown one included, add up to one in every
 context.
 
-Each order is a table of its own: the n-gram's hash with its log-probability,
-and the context's hash with its backoff weight. A token is scored from the
-highest order down: where its n-gram is unknown, the backoff weight is added and
-the next lower order decides. All of this is joins over counted n-grams. Equal
-n-grams are combined within a task before they are shuffled.
+The tables of each order are cut into ``SLICES`` by the hash of the context, and
+one slice is built and used at a time. All n-grams of a context and all tokens
+that follow it lie in one slice, so each is complete in itself, while the space
+for shuffled and stored rows stays a fraction of what all n-grams would need. In
+a slice, every n-gram that occurs gets its log-probability: its own when it was
+seen in training, else its context's backoff weight plus the value found one
+order lower. A text's score is the sum over its tokens.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +26,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tweetsift.llm import tables
-from tweetsift.llm.stages import stored
+from tweetsift.llm.stages import briefly_stored, stored
 from tweetsift.llm.words import Words, hashed_words, mix
 
 ORDER = 2
 MAX_DISCOUNTED = 5
+SLICES = 8
 
 # Stand-ins for the end of a text and for the place before its first word.
 END = np.uint64(0x5851F42D4C957F2D)
@@ -67,88 +69,64 @@ def contexts(text: np.ndarray, grams: list[np.ndarray], k: int) -> np.ndarray:
     return mix(before + np.uint64(k))
 
 
-def _count_rows(order: int):
-    names = ["level", "gram", "context", "lower", "n"]
+def _signed(values: np.ndarray) -> np.ndarray:
+    return values.view(np.int64) if values.dtype == np.uint64 else values
+
+
+def _batch(columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(_signed(c)) for c in columns.values()], list(columns))
+
+
+def _gram_counts(level: int):
+    """How often each n-gram of one order occurs in a block of texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            held: list[list[np.ndarray]] = [[] for _ in range(order)]
-            for words in hashed_words(batch.column(0), lower=True):
-                text, grams = token_ngrams(words, order)
-                for k in range(1, order + 1):
-                    lower = grams[k - 2] if k > 1 else np.zeros(len(text), np.uint64)
-                    held[k - 1].append(np.stack([grams[k - 1], contexts(text, grams, k), lower]))
-            for k, parts in enumerate(held, 1):
-                rows = np.concatenate(parts, axis=1)
-                gram, first, n = np.unique(rows[0], return_index=True, return_counts=True)
-                columns = [np.full(len(gram), k, np.int32), gram, rows[1][first], rows[2][first], n]
-                yield pa.RecordBatch.from_arrays([pa.array(_signed(c)) for c in columns], names)
+            found = [token_ngrams(w, level)[1][-1] for w in hashed_words(batch.column(0), lower=True)]
+            gram, n = np.unique(np.concatenate([*found, np.zeros(0, np.uint64)]), return_counts=True)
+            yield _batch({"gram": gram, "n": n})
 
     return run
 
 
-def _signed(values: np.ndarray) -> np.ndarray:
-    return values.view(np.int64) if values.dtype == np.uint64 else values
+def count_ngrams(texts: DataFrame, text: str, level: int) -> DataFrame:
+    """gram (hash) and n of every n-gram of one order."""
+    rows = texts.select(text).mapInArrow(_gram_counts(level), "gram long, n long")
+    return rows.groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-@dataclass(frozen=True)
-class Model:
-    """``levels[k-1]`` has gram, context, n and p (log10) of each seen k-gram;
-    ``backoffs[k-1]`` has context and weight (log10)."""
+def _token_rows(level: int, part: int | None):
+    """The n-grams of each text with their context and the n-gram one word
+    shorter; of one slice only, unless ``part`` is None."""
 
-    levels: list[DataFrame]
-    backoffs: list[DataFrame]
-    tokens: int
-    distinct: int
-    unknown: float  # log10 probability of any word never seen
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, trained = batch.column(0).to_numpy(), batch.column(1).to_numpy(zero_copy_only=False)
+            for words in hashed_words(batch.column(2), lower=True):
+                text, grams = token_ngrams(words, level)
+                context = contexts(text, grams, level)
+                at = np.arange(len(text)) if part is None else np.flatnonzero(context % np.uint64(SLICES) == part)
+                # Equal n-grams of a text are one row.
+                own = mix(grams[-1][at] + text[at].astype(np.uint64))
+                _, first, n = np.unique(own, return_index=True, return_counts=True)
+                at = at[first]
+                source = words.first_text + text[at]
+                lower = grams[level - 2][at] if level > 1 else np.zeros(len(at), np.uint64)
+                yield _batch(
+                    {
+                        "row": row[source],
+                        "trained": trained[source],
+                        "gram": grams[-1][at],
+                        "context": context[at],
+                        "lower": lower,
+                        "n": n,
+                    }
+                )
 
+    return run
 
-def train(texts: DataFrame, text: str = "text", order: int = ORDER) -> Model:
-    """Count the n-grams of all texts and turn them into probabilities. Null
-    and empty texts are a lone end."""
-    counts = stored(
-        texts.select(text)
-        .mapInArrow(_count_rows(order), "level int, gram long, context long, lower long, n long")
-        .groupBy("level", "gram", "context", "lower")
-        .agg(F.sum("n").alias("n")),
-        "ngram-counts",
-    )
-    frequency = counts.where(F.col("n") <= MAX_DISCOUNTED + 1).groupBy("level", "n").count().collect()
-    of_count = {(r.level, r.n): r["count"] for r in frequency}
-    words = counts.where("level = 1")
-    total = words.agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).first()
-    tokens, distinct = total.n or 0, total.v
-    # Share of all tokens that a new word may expect: that of words seen once.
-    unseen = max(of_count.get((1, 1), 0), 1) / (tokens + 1)
-    unseen = min(unseen, 0.5)
-    known = words.select("gram", "context", "n", (F.log10(F.col("n") / max(tokens, 1)) + np.log10(1 - unseen)).alias("p"))
-    levels, backoffs = [known], [None]
-    for k in range(2, order + 1):
-        discount = _discounts({r: of_count.get((k, r), 0) for r in range(1, MAX_DISCOUNTED + 2)})
-        kept = F.col("n") * _by_count(discount)
-        below = levels[-1].select(F.col("gram").alias("lower"), F.col("p").alias("p_lower"))
-        grams = counts.where(F.col("level") == k).join(below, "lower")
-        sums = grams.groupBy("context").agg(
-            F.sum("n").alias("total"),
-            F.sum(kept).alias("kept"),
-            F.sum(F.pow(F.lit(10.0), "p_lower")).alias("below"),
-        )
-        # At least one count in each context goes to words not seen there.
-        free = F.greatest(1 - F.col("kept") / F.col("total"), 1 / (F.col("total") + 1))
-        sums = stored(
-            sums.select(
-                "context",
-                F.log10((1 - free) / F.col("kept")).alias("scale"),
-                F.log10(free / F.greatest(1 - F.col("below"), F.lit(1e-12))).alias("weight"),
-            ),
-            f"backoff-{k}",
-        )
-        level = counts.where(F.col("level") == k).join(sums, "context")
-        levels.append(
-            stored(level.select("gram", "context", "n", (F.log10(kept) + F.col("scale")).alias("p")), f"ngrams-{k}")
-        )
-        backoffs.append(sums.select("context", "weight"))
-    return Model(levels, backoffs, tokens, distinct, float(np.log10(unseen)))
+
+TOKEN_ROWS = "row long, trained boolean, gram long, context long, lower long, n long"
 
 
 def _discounts(of_count: dict[int, int]) -> dict[int, float]:
@@ -165,69 +143,114 @@ def _discounts(of_count: dict[int, int]) -> dict[int, float]:
     return out
 
 
-def _by_count(discounts: dict[int, float]) -> Column:
-    out = F.lit(1.0)
-    for r, factor in discounts.items():
-        out = F.when(F.col("n") == r, factor).otherwise(out)
-    return out
+def _count_of_counts(counts: DataFrame) -> dict[int, int]:
+    rows = counts.where(F.col("n") <= MAX_DISCOUNTED + 1).groupBy("n").count().collect()
+    return dict.fromkeys(range(1, MAX_DISCOUNTED + 2), 0) | {r.n: r["count"] for r in rows}
 
 
-def _token_rows(order: int):
-    columns = [f"g{k}" for k in range(1, order + 1)] + [f"c{k}" for k in range(2, order + 1)]
+def _kept(n: Column, discounts: dict[int, float]) -> Column:
+    """Discounted count."""
+    factor = F.lit(1.0)
+    for r, value in discounts.items():
+        factor = F.when(n == r, value).otherwise(factor)
+    return n * factor
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = batch.column(0).to_numpy()
-            for words in hashed_words(batch.column(1), lower=True):
-                text, grams = token_ngrams(words, order)
-                # Equal n-grams of a text are one row.
-                _, first, n = np.unique(mix(grams[-1] + text.astype(np.uint64)), return_index=True, return_counts=True)
-                hashes = grams + [contexts(text, grams, k) for k in range(2, order + 1)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(rows[words.first_text + text[first]]), pa.array(n)]
-                    + [pa.array(_signed(h[first])) for h in hashes],
-                    ["row", "n", *columns],
-                )
 
-    return run, "row long, n long, " + ", ".join(f"{c} long" for c in columns)
-
-
-def score(model: Model, texts: DataFrame, row: str, text: str = "text") -> DataFrame:
-    """Per ``row`` (a unique long): ``n_tokens``, ``n_known`` (tokens seen in
-    training), ``base_score`` (log10 probability with 0.1 added to every word's
-    count) and ``score`` (log10 probability of the model)."""
-    order = len(model.levels)
-    run, schema = _token_rows(order)
-    tokens = texts.select(row, text).mapInArrow(run, schema)
-    words = model.levels[0].select(F.col("gram").alias("g1"), F.col("n").alias("seen"), F.col("p").alias("p1"))
-    tokens = tokens.join(words, "g1", "left")
-    value = F.coalesce("p1", F.lit(model.unknown))
-    for k in range(2, order + 1):
-        level = model.levels[k - 1].select(F.col("gram").alias(f"g{k}"), F.col("p").alias(f"p{k}"))
-        weight = model.backoffs[k - 1].select(F.col("context").alias(f"c{k}"), F.col("weight").alias(f"w{k}"))
-        tokens = tokens.join(level, f"g{k}", "left").join(weight, f"c{k}", "left")
-        value = F.coalesce(F.col(f"p{k}"), F.coalesce(f"w{k}", F.lit(0.0)) + value)
-    smoothed = (F.coalesce("seen", F.lit(0)) + 0.1) / (model.tokens + 0.1 * (model.distinct + 1))
-    return tokens.groupBy("row").agg(
-        F.sum("n").alias("n_tokens"),
-        F.coalesce(F.sum(F.when(F.col("seen").isNotNull(), F.col("n"))), F.lit(0)).alias("n_known"),
-        F.sum(F.col("n") * F.log10(smoothed)).alias("base_score"),
-        F.sum(F.col("n") * value).alias("score"),
+def _values(ngrams: DataFrame, discounts: dict[int, float]) -> DataFrame:
+    """Log-probability ``p`` of each n-gram of some contexts.
+
+    ``ngrams`` has gram, context, seen (count in training) and p_lower (the
+    value one order lower), for all n-grams of each context.
+    """
+    kept = _kept(F.col("seen"), discounts)
+    sums = (
+        ngrams.where("seen > 0")
+        .groupBy("context")
+        .agg(
+            F.sum("seen").alias("total"),
+            F.sum(kept).alias("kept"),
+            F.sum(F.pow(F.lit(10.0), "p_lower")).alias("below"),
+        )
+    )
+    # At least one count in each context goes to words not seen there.
+    free = F.greatest(1 - F.col("kept") / F.col("total"), 1 / (F.col("total") + 1))
+    sums = sums.select(
+        "context",
+        F.log10((1 - free) / F.col("kept")).alias("scale"),
+        F.log10(free / F.greatest(1 - F.col("below"), F.lit(1e-12))).alias("weight"),
     )
+    backed_off = F.coalesce("weight", F.lit(0.0)) + F.col("p_lower")
+    value = F.when(F.col("seen") > 0, F.log10(kept) + F.col("scale")).otherwise(backed_off)
+    return ngrams.join(sums, "context", "left").select("gram", value.alias("p"))
+
+
+def score(texts: DataFrame, row: str, trained: str, text: str = "text", order: int = ORDER) -> DataFrame:
+    """Score all texts under a model of those with ``trained`` true.
+
+    Per ``row`` (a unique long): ``n_tokens``, ``n_known`` (tokens seen in
+    training), ``train_tokens`` (all training tokens), ``base_score`` (log10
+    probability with 0.1 added to every word's count) and ``score`` (log10
+    probability of the model). Null and empty texts are a lone end, a null
+    ``trained`` is false, and other columns are left out.
+    """
+    texts = texts.select(
+        F.col(row).alias("row"), F.coalesce(trained, F.lit(False)).alias("trained"), F.col(text).alias("text")
+    )
+    learned = texts.where("trained")
+    words = stored(count_ngrams(learned, "text", 1), "words")
+    size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
+    # Share of all tokens that new words may expect: that of words seen once.
+    unseen = min(max(_count_of_counts(words)[1], 1) / (size.n + 1), 0.5)
+    unknown = float(np.log10(unseen))
+    known = F.log10(F.col("n") / max(size.n, 1)) + float(np.log10(1 - unseen))
+    lower = words.select(F.col("gram").alias("lower"), known.alias("p_lower"))
+
+    tokens = texts.mapInArrow(_token_rows(1, None), TOKEN_ROWS).select("row", "gram", F.col("n").alias("times"))
+    smoothed = (F.coalesce("n", F.lit(0)) + 0.1) / (size.n + 0.1 * (size.v + 1))
+    scores = tokens.join(words, "gram", "left").groupBy("row").agg(
+        F.sum("times").alias("n_tokens"),
+        F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("n_known"),
+        F.sum(F.col("times") * F.log10(smoothed)).alias("base_score"),
+        F.sum(F.col("times") * F.coalesce(known, F.lit(unknown))).alias("score"),
+    )
+    scores = scores.withColumn("train_tokens", F.lit(size.n).cast("long"))
+    for level in range(2, order + 1):
+        discounts = _discounts(_count_of_counts(count_ngrams(learned, "text", level)))
+        parts = [_slice(texts, lower, unknown, level, part, discounts, level == order) for part in range(SLICES)]
+        whole = parts[0]
+        for part in parts[1:]:
+            whole = whole.union(part)
+        lower = whole
+    if order == 1:
+        return scores
+    model = lower.groupBy("row").agg(F.sum("score").alias("score"))
+    return stored(scores.drop("score"), "word-scores").join(model, "row")
+
+
+def _slice(texts, lower, unknown, level, part, discounts, last):
+    """One slice of an order: the values of its n-grams, or for the last order
+    the part of each text's score that falls into it."""
+    rows = texts.mapInArrow(_token_rows(level, part), TOKEN_ROWS)
+    with briefly_stored(rows, "tokens") as tokens:
+        ngrams = tokens.groupBy("gram", "context", "lower").agg(
+            F.sum(F.when(F.col("trained"), F.col("n")).otherwise(0)).alias("seen")
+        )
+        ngrams = ngrams.join(lower, "lower", "left").select(
+            "gram", "context", "seen", F.coalesce("p_lower", F.lit(unknown)).alias("p_lower")
+        )
+        with briefly_stored(ngrams, "ngrams") as complete:
+            values = _values(complete, discounts)
+            if not last:
+                return stored(values.select(F.col("gram").alias("lower"), F.col("p").alias("p_lower")), "values")
+            scored = tokens.select("row", "gram", "n").join(values, "gram")
+            return stored(scored.groupBy("row").agg(F.sum(F.col("n") * F.col("p")).alias("score")), "scores")
 
 
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Scores of all documents under a model of nine tenths of them; the rest,
     by the checksum of their id, is held out."""
-    docs = tables.documents(spark, folder).select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
-    model = train(docs.where(~held_out))
-    return score(model, docs, "doc_id").withColumnRenamed("row", "doc_id").select(
-        "doc_id",
-        held_out.alias("held_out"),
-        "n_tokens",
-        "n_known",
-        F.lit(model.tokens).cast("long").alias("train_tokens"),
-        "base_score",
-        "score",
+    docs = tables.documents(spark, folder).select("doc_id", "text", (~held_out).alias("trained"))
+    return score(docs, "doc_id", "trained").withColumnRenamed("row", "doc_id").select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )

@@ -2,15 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
 from tweetsift.sinks.scratch import new_work_dir
 
 
+def _written(df: DataFrame, label: str) -> tuple[DataFrame, str]:
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write a DataFrame to a new folder of the shared work space and read it
     back. Later steps start from the files: lost executors cost no earlier
     step, and Spark knows the table's true size when it plans joins."""
-    path = new_work_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _written(df, label)[0]
+
+
+@contextmanager
+def briefly_stored(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """``stored`` for one block of code; the new folder is removed after it."""
+    table, path = _written(df, label)
+    yield table
+    context = df.sparkSession.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)

@@ -20,8 +20,7 @@ bounds the size of a micro-batch. Files whose names start with ``_`` or
 At scale: the file source lists the watched folder on every trigger, so a
 landing folder should be partitioned by time and processed files moved away
 by the process that lands them (the source's own ``cleanSource`` option can
-archive them). Readers of running counts read every batch's update folder;
-:func:`compact_counts` folds these into one snapshot from time to time.
+archive them). Readers of running counts read every batch's update folder.
 """
 
 from __future__ import annotations

@@ -73,8 +73,9 @@ def _signed(values: np.ndarray) -> np.ndarray:
     return values.view(np.int64) if values.dtype == np.uint64 else values
 
 
-def _batch(columns: dict[str, np.ndarray]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(_signed(c)) for c in columns.values()], list(columns))
+def _batch(columns: dict[str, np.ndarray | pa.Array]) -> pa.RecordBatch:
+    arrays = [c if isinstance(c, pa.Array) else pa.array(_signed(c)) for c in columns.values()]
+    return pa.RecordBatch.from_arrays(arrays, list(columns))
 
 
 def _gram_counts(level: int):
@@ -101,7 +102,6 @@ def _token_rows(level: int, part: int | None):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, trained = batch.column(0).to_numpy(), batch.column(1).to_numpy(zero_copy_only=False)
             for words in hashed_words(batch.column(2), lower=True):
                 text, grams = token_ngrams(words, level)
                 context = contexts(text, grams, level)
@@ -110,12 +110,12 @@ def _token_rows(level: int, part: int | None):
                 own = mix(grams[-1][at] + text[at].astype(np.uint64))
                 _, first, n = np.unique(own, return_index=True, return_counts=True)
                 at = at[first]
-                source = words.first_text + text[at]
+                source = pa.array(words.first_text + text[at])
                 lower = grams[level - 2][at] if level > 1 else np.zeros(len(at), np.uint64)
                 yield _batch(
                     {
-                        "row": row[source],
-                        "trained": trained[source],
+                        "row": batch.column(0).take(source),
+                        "trained": batch.column(1).take(source),
                         "gram": grams[-1][at],
                         "context": context[at],
                         "lower": lower,
@@ -187,11 +187,12 @@ def _values(ngrams: DataFrame, discounts: dict[int, float]) -> DataFrame:
 def score(texts: DataFrame, row: str, trained: str, text: str = "text", order: int = ORDER) -> DataFrame:
     """Score all texts under a model of those with ``trained`` true.
 
-    Per ``row`` (a unique long): ``n_tokens``, ``n_known`` (tokens seen in
+    Per ``row`` (a long that numbers the texts): ``n_tokens``, ``n_known`` (tokens seen in
     training), ``train_tokens`` (all training tokens), ``base_score`` (log10
     probability with 0.1 added to every word's count) and ``score`` (log10
     probability of the model). Null and empty texts are a lone end, a null
-    ``trained`` is false, and other columns are left out.
+    ``trained`` is false, and other columns are left out. Texts that share a
+    ``row``, null included, are summed up in one result.
     """
     texts = texts.select(
         F.col(row).alias("row"), F.coalesce(trained, F.lit(False)).alias("trained"), F.col(text).alias("text")
@@ -224,7 +225,8 @@ def score(texts: DataFrame, row: str, trained: str, text: str = "text", order: i
     if order == 1:
         return scores
     model = lower.groupBy("row").agg(F.sum("score").alias("score"))
-    return stored(scores.drop("score"), "word-scores").join(model, "row")
+    scores = stored(scores.drop("score"), "word-scores")
+    return scores.join(model, scores["row"].eqNullSafe(model["row"])).drop(model["row"])
 
 
 def _slice(texts, lower, unknown, level, part, discounts, last):

@@ -205,3 +205,22 @@ def test_files_much_older_than_the_newest_are_read(spark, tmp_path):
         os.utime(path, (time.time() - days * 86_400,) * 2)
         fs.start_language_count_stream(spark, watch, out, ckpt).awaitTermination()
     assert [tuple(r) for r in fs.read_latest_counts(spark, out, fs.LANGUAGE_COUNTS).collect()] == [("es", 3)]
+
+
+def test_folding_counts_changes_nothing_a_reader_sees(spark, tmp_path):
+    watch, out, ckpt = (str(tmp_path / d) for d in ("watch", "out", "ckpt"))
+    os.makedirs(watch)
+    read = lambda: _rows(fs.read_latest_counts(spark, out, fs.LANGUAGE_COUNTS))
+    assert fs.compact_counts(spark, out, fs.LANGUAGE_COUNTS) is None and read() == []
+    for i, tags in enumerate((["es", "en"], ["es"], ["fr", "es"])):
+        with open(os.path.join(watch, f"{i}.json"), "w") as file:
+            file.write("\n".join(_hour_line(10 * i + k, t, 1714521600000) for k, t in enumerate(tags)))
+        fs.start_language_count_stream(spark, watch, out, ckpt).awaitTermination()
+        before = read()
+        assert fs.compact_counts(spark, out, fs.LANGUAGE_COUNTS) == i
+        assert read() == before
+        assert fs.compact_counts(spark, out, fs.LANGUAGE_COUNTS) is None and read() == before
+        # A snapshot that was stopped half-way does not count.
+        os.makedirs(os.path.join(out, fs.SNAPSHOTS, f"batch_id={i + 1}"), exist_ok=True)
+        assert read() == before
+    assert before == [("en", 1), ("es", 3), ("fr", 1)]

@@ -16,7 +16,7 @@ def run_folder(path: str, key: str) -> str:
     return f"{path.rstrip('/')}/run={key}"
 
 
-def _children(spark: SparkSession, path: str) -> list[str]:
+def folder_names(spark: SparkSession, path: str) -> list[str]:
     """Names in a folder of any file system; none when it does not exist."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     system = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -27,12 +27,12 @@ def _children(spark: SparkSession, path: str) -> list[str]:
 
 def is_finished(spark: SparkSession, path: str, key: str) -> bool:
     """Whether the run has written its rows to ``path`` in full."""
-    return "_SUCCESS" in _children(spark, run_folder(path, key))
+    return "_SUCCESS" in folder_names(spark, run_folder(path, key))
 
 
 def holds_other_runs(spark: SparkSession, path: str, key: str) -> bool:
     """Whether ``path`` has data that is not this run's."""
-    names = [n for n in _children(spark, path) if not n.startswith(("_", "."))]
+    names = [n for n in folder_names(spark, path) if not n.startswith(("_", "."))]
     return any(n != f"run={key}" for n in names)
 
 

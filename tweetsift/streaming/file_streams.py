@@ -20,12 +20,12 @@ bounds the size of a micro-batch. Files whose names start with ``_`` or
 At scale: the file source lists the watched folder on every trigger, so a
 landing folder should be partitioned by time and processed files moved away
 by the process that lands them (the source's own ``cleanSource`` option can
-archive them). Readers of running counts read every batch's update folder.
+archive them). Readers of running counts read every batch's update folder
+since the last snapshot; :func:`compact_counts` makes a new one.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -34,6 +34,7 @@ from tweetsift.operators import records as ops
 from tweetsift.plans.outputs import split_valid_and_rejected
 from tweetsift.schema import TWEET_COLUMNS
 from tweetsift.sinks.json_lines import read_json_lines
+from tweetsift.sinks.run_folders import folder_names
 from tweetsift.sources.text_files import parent_folder
 
 # The epoch milliseconds a timestamp can hold: 64 bits of microseconds.
@@ -187,10 +188,33 @@ def start_window_count_stream(
     return _start(writer, trigger)
 
 
+# Folder of the snapshots of a running count; readers of the updates skip it.
+SNAPSHOTS = "_snapshots"
+
 LANGUAGE_COUNTS = "language string, n_tweets long"
 WINDOW_COUNTS = "window_start timestamp, window_end timestamp, language string, n_tweets long"
 
 
+def _newest_snapshot(spark: SparkSession, output_dir: str) -> int:
+    """Batch id up to which updates are folded into a complete snapshot."""
+    root = f"{output_dir}/{SNAPSHOTS}"
+    ids = sorted((int(n.split("=")[1]) for n in folder_names(spark, root) if "=" in n), reverse=True)
+    return next((i for i in ids if "_SUCCESS" in folder_names(spark, f"{root}/batch_id={i}")), -1)
+
+
+def _updates(spark: SparkSession, output_dir: str, schema: str) -> DataFrame:
+    """The newest snapshot and the updates after it, with their batch ids."""
+    schema = f"{schema}, batch_id long"
+    if not any(n.startswith("batch_id=") for n in folder_names(spark, output_dir)):
+        return spark.createDataFrame([], schema)
+    snapshot = _newest_snapshot(spark, output_dir)
+    updates = spark.read.schema(schema).parquet(output_dir).where(F.col("batch_id") > snapshot)
+    if snapshot < 0:
+        return updates
+    folded = spark.read.parquet(f"{output_dir}/{SNAPSHOTS}/batch_id={snapshot}")
+    return updates.unionByName(folded.withColumn("batch_id", F.lit(snapshot).cast("long")))
+
+
 def read_latest_counts(spark: SparkSession, output_dir: str, schema: str) -> DataFrame:
     """Current value of a running count: per key, the row of its latest
     micro-batch; no rows before the first one.
@@ -198,21 +222,26 @@ def read_latest_counts(spark: SparkSession, output_dir: str, schema: str) -> Dat
     ``schema`` is that of the counts, ``LANGUAGE_COUNTS`` or ``WINDOW_COUNTS``;
     its columns other than ``n_tweets`` are the keys.
     """
-    empty = spark.createDataFrame([], schema)
-    keys = [c for c in empty.columns if c != "n_tweets"]
-    try:
-        updates = spark.read.schema(f"{schema}, batch_id long").parquet(output_dir)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return empty
-    value_cols = [c for c in updates.columns if c not in keys and c != "batch_id"]
-    latest = F.max_by(F.struct(*value_cols), F.col("batch_id"))
-    return (
-        updates.groupBy(*keys)
-        .agg(latest.alias("v"))
-        .select(*keys, *[F.col(f"v.{c}").alias(c) for c in value_cols])
-    )
+    updates = _updates(spark, output_dir, schema)
+    keys = [c for c in updates.columns if c not in ("n_tweets", "batch_id")]
+    return updates.groupBy(*keys).agg(F.max_by("n_tweets", "batch_id").alias("n_tweets"))
+
+
+def compact_counts(spark: SparkSession, output_dir: str, schema: str) -> int | None:
+    """Fold all updates so far into one snapshot; the stream may go on.
+
+    From then on readers take the snapshot and the updates after it. Returns the
+    last batch id folded, or None when there was nothing new. The update folders
+    up to that id are no longer read and may be removed by whoever keeps the
+    folder; nothing is deleted here. A snapshot that was not finished is ignored
+    and written again the next time.
+    """
+    newest = _updates(spark, output_dir, schema).agg(F.max("batch_id").alias("b")).first().b
+    if newest is None or newest <= _newest_snapshot(spark, output_dir):
+        return None
+    counts = read_latest_counts(spark, output_dir, schema)
+    counts.write.mode("overwrite").parquet(f"{output_dir}/{SNAPSHOTS}/batch_id={newest}")
+    return newest
 
 
 def read_stream_tweets(spark: SparkSession, output_dir: str) -> DataFrame:

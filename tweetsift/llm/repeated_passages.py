@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -154,20 +155,22 @@ def repeated_windows(texts: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
 def _cut(min_words: int):
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        out = texts.to_pylist()
-        rows = np.flatnonzero(spans.is_valid().to_numpy(zero_copy_only=False))
-        for block in hashed_words(texts.take(pa.array(rows))):
+        repeats = spans.is_valid()
+        rows = np.flatnonzero(repeats.to_numpy(zero_copy_only=False))
+        affected = texts.take(pa.array(rows))
+        left = []
+        for block in hashed_words(affected):
             bounds = block.bounds()
             for i in range(block.n_texts):
-                row = rows[block.first_text + i]
-                span = spans[row].values
+                span = spans[rows[block.first_text + i]].values
                 start = span.field("start").to_numpy()
                 end = start + span.field("windows").to_numpy() + min_words - 1
                 depth = np.zeros(bounds[i + 1] - bounds[i] + 1, np.int64)
                 np.add.at(depth, start, 1)
                 np.add.at(depth, end, -1)
-                out[row] = _without(out[row].encode(), block, bounds[i], np.cumsum(depth)[:-1] > 0)
-        return pa.array(out, pa.string())
+                raw = affected[block.first_text + i].as_py().encode()
+                left.append(_without(raw, block, bounds[i], np.cumsum(depth)[:-1] > 0))
+        return pc.replace_with_mask(texts, repeats, pa.array(left, texts.type))
 
     return cut
 

@@ -15,8 +15,8 @@ import numpy as np
 import pyarrow as pa
 
 # Texts are hashed in blocks of about this many bytes, which bounds the
-# temporary arrays to a few tens of MB whatever the batch holds.
-BLOCK_BYTES = 1 << 20
+# temporary arrays to some ten MB whatever the batch holds.
+BLOCK_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)

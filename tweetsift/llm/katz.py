@@ -31,7 +31,7 @@ from tweetsift.llm.words import Words, hashed_words, mix
 
 ORDER = 2
 MAX_DISCOUNTED = 5
-SLICES = 8
+SLICES = 6
 
 # Stand-ins for the end of a text and for the place before its first word.
 END = np.uint64(0x5851F42D4C957F2D)
@@ -159,8 +159,8 @@ def _kept(n: Column, discounts: dict[int, float]) -> Column:
 def _values(ngrams: DataFrame, discounts: dict[int, float]) -> DataFrame:
     """Log-probability ``p`` of each n-gram of some contexts.
 
-    ``ngrams`` has gram, context, seen (count in training) and p_lower (the
-    value one order lower), for all n-grams of each context.
+    ``ngrams`` has context, seen (count in training) and p_lower (the value one
+    order lower), for all n-grams of each context. Other columns stay.
     """
     kept = _kept(F.col("seen"), discounts)
     sums = (
@@ -181,7 +181,7 @@ def _values(ngrams: DataFrame, discounts: dict[int, float]) -> DataFrame:
     )
     backed_off = F.coalesce("weight", F.lit(0.0)) + F.col("p_lower")
     value = F.when(F.col("seen") > 0, F.log10(kept) + F.col("scale")).otherwise(backed_off)
-    return ngrams.join(sums, "context", "left").select("gram", value.alias("p"))
+    return ngrams.join(sums, "context", "left").withColumn("p", value)
 
 
 def score(texts: DataFrame, row: str, trained: str, text: str = "text", order: int = ORDER) -> DataFrame:
@@ -232,19 +232,18 @@ def score(texts: DataFrame, row: str, trained: str, text: str = "text", order: i
 def _slice(texts, lower, unknown, level, part, discounts, last):
     """One slice of an order: the values of its n-grams, or for the last order
     the part of each text's score that falls into it."""
+    # An n-gram is known by its context and its lower part.
+    key = ["context", "lower"] if last else ["context", "lower", "gram"]
     rows = texts.mapInArrow(_token_rows(level, part), TOKEN_ROWS)
-    with briefly_stored(rows, "tokens") as tokens:
-        ngrams = tokens.groupBy("gram", "context", "lower").agg(
-            F.sum(F.when(F.col("trained"), F.col("n")).otherwise(0)).alias("seen")
-        )
-        ngrams = ngrams.join(lower, "lower", "left").select(
-            "gram", "context", "seen", F.coalesce("p_lower", F.lit(unknown)).alias("p_lower")
-        )
+    with briefly_stored(rows.select("row", "trained", "n", *key), "tokens") as tokens:
+        seen = F.sum(F.when(F.col("trained"), F.col("n")).otherwise(0)).alias("seen")
+        ngrams = tokens.groupBy(*key).agg(seen).join(lower, "lower", "left")
+        ngrams = ngrams.select(*key, "seen", F.coalesce("p_lower", F.lit(unknown)).alias("p_lower"))
         with briefly_stored(ngrams, "ngrams") as complete:
             values = _values(complete, discounts)
             if not last:
                 return stored(values.select(F.col("gram").alias("lower"), F.col("p").alias("p_lower")), "values")
-            scored = tokens.select("row", "gram", "n").join(values, "gram")
+            scored = tokens.select("row", "n", *key).join(values.select("p", *key), key)
             return stored(scored.groupBy("row").agg(F.sum(F.col("n") * F.col("p")).alias("score")), "scores")
 
 

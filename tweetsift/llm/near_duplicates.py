@@ -44,6 +44,8 @@ REGISTERS = BANDS * BAND_REGISTERS
 # Ratio of neighbouring register values, and the value of a point at 1.
 SCALE_BASE = 1.001
 SCALE_TOP = 20_000
+# Points drawn at a time while a block of texts is sketched.
+POINTS_AT_A_TIME = 1 << 15
 # Links estimated below this overlap came about by chance.
 CHANCE_OVERLAP = 0.4
 
@@ -76,19 +78,26 @@ def sketch(owner: np.ndarray, value: np.ndarray, n_texts: int) -> np.ndarray:
 
     Every element sends out points at exponentially distributed steps, each to
     a random register. A text's elements stop once they are past its largest
-    register, so large sets cost only a few points an element.
+    register, so large sets cost only a few points an element. The fewer
+    elements are left, the more points each sends out at a time: a set of one
+    element needs thousands.
     """
     lowest = np.full(n_texts * REGISTERS, np.inf)
-    at = np.zeros(len(value))
-    owner, state = owner.astype(np.int64), value.copy()
-    while len(state):
-        state = mix(state + np.uint64(0x9E3779B97F4A7C15))
-        at += -np.log(((state >> np.uint64(11)).astype(np.float64) + 1) * 2.0**-53)
-        register = (mix(state) % np.uint64(REGISTERS)).astype(np.int64)
-        np.minimum.at(lowest, owner * REGISTERS + register, at)
+    first = owner.astype(np.int64) * REGISTERS
+    at, drawn = np.zeros(len(value)), 0
+    while len(value):
+        steps = np.arange(drawn, drawn + max(POINTS_AT_A_TIME // len(value), 1), dtype=np.uint64)
+        drawn += len(steps)
+        state = mix(value[:, None] + (steps + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15))
+        gaps = -np.log(((state >> np.uint64(11)).astype(np.float64) + 1) * 2.0**-53)
+        gaps[:, 0] += at
+        points = np.cumsum(gaps, axis=1)
+        register = ((mix(state) >> np.uint64(32)) * np.uint64(REGISTERS)) >> np.uint64(32)
+        np.minimum.at(lowest, (first[:, None] + register.astype(np.int64)).ravel(), points.ravel())
         largest = lowest.reshape(n_texts, REGISTERS).max(axis=1)
-        active = at < largest[owner]
-        owner, state, at = owner[active], state[active], at[active]
+        at = points[:, -1]
+        active = at < largest[first // REGISTERS]
+        first, value, at = first[active], value[active], at[active]
     # Points of a register come at rate 1 / REGISTERS for each element.
     scaled = SCALE_TOP - np.log(np.maximum(lowest, 1e-300) / REGISTERS) / np.log(SCALE_BASE)
     return np.clip(scaled, 0, 65_535).astype("<u2").reshape(n_texts, REGISTERS)

@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 from helpers import data_dir
 
@@ -86,6 +87,27 @@ def test_large_family_of_edited_copies(spark, monkeypatch):
     assert grouped(df) == order(brute_force(rows, 5))
 
 
+def test_near_copies_among_documents_with_one_licence_text(spark, monkeypatch):
+    """All documents share a third of their text and, as in a very large
+    collection, a bucket with one that is no near copy."""
+
+    def one_bucket(registers):
+        return pa.array([[0]] * len(registers), pa.list_(pa.int64()))
+
+    monkeypatch.setattr(near_duplicates, "_band_keys", one_bucket)
+    rng = random.Random(8)
+    licence = [f"l{i}" for i in range(90)]
+    rows = []
+    for i in range(40):
+        words = licence + [f"w{rng.randrange(10_000)}" for _ in range(110)]
+        rows.append((2 * i, " ".join(words)))
+        if i % 2:
+            words[150] = "changed"
+            rows.append((2 * i + 1, " ".join(words)))
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert grouped(df) == order(brute_force(rows, 5))
+
+
 def test_odd_rows(spark):
     rows = [
         (5, None), (4, ""), (3, " \n"), (9, "one two"), (8, "ONE two"), (7, "one two three"),

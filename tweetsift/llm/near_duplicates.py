@@ -12,11 +12,14 @@ directly or through others.
    with one member of its bucket only, so links grow with the number of sets.
    The overlap is estimated from all registers by maximum likelihood, and links
    that came about by chance are dropped.
-3. The candidates that hang together form a family. All sets of a family are
+3. Where links were dropped, as among many documents with one licence text, two
+   near copies may both have lost theirs. The sets of such buckets are joined on
+   their rarest shingles, which finds every pair that overlaps enough.
+4. The candidates that hang together form a family. All sets of a family are
    compared in full, in blocks of bounded size, whatever linked them.
 
 A pair at exactly 80 percent shares no band with a probability below one in a
-million.
+million; a pair that shares one ends up in the same family.
 """
 
 from __future__ import annotations
@@ -49,6 +52,9 @@ POINTS_AT_A_TIME = 1 << 15
 # Links estimated below this overlap came about by chance.
 CHANCE_OVERLAP = 0.4
 
+# Shingles are counted in this many hash buckets to tell rare from common ones.
+COUNT_BUCKETS = 1 << 20
+
 # Sets of one family that are compared with one another in one task.
 BLOCK_SETS = 512
 
@@ -163,12 +169,19 @@ def _band_keys(registers: pa.Array) -> pa.Array:
 
 
 def _candidate_links(sets: DataFrame) -> DataFrame:
-    """Links (a, b) between sets that share a band and are likely to overlap."""
+    """Pairs (a, b) of a set and the smallest of a bucket it is in; ``likely``
+    tells whether they seem to overlap."""
     band_keys = F.arrow_udf(_band_keys, "array<long>")
     bands = sets.select(F.col("set_id").alias("a"), F.explode(band_keys("registers")).alias("band"))
     shared = bands.groupBy("band").agg(F.min("a").alias("b"), F.max("a").alias("top")).where("b < top")
     shared = stored(shared.select("band", "b"), "shared-bands")
     links = bands.join(shared, "band").where("a <> b").select("a", "b").distinct()
+    return stored(_estimated(links, sets), "candidates")
+
+
+def _estimated(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add ``likely`` to pairs (a, b) of sets: false where the registers show
+    that they share a band or a shingle by chance."""
     side = lambda name: sets.select(
         F.col("set_id").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("registers").alias(f"r_{name}")
     )
@@ -178,8 +191,81 @@ def _candidate_links(sets: DataFrame) -> DataFrame:
         return pa.array(estimated_overlap(*rows, n_a.to_numpy(), n_b.to_numpy()))
 
     estimate = F.arrow_udf(overlap, "double")
-    pairs = links.join(side("a"), "a").join(side("b"), "b")
-    return pairs.where(estimate("r_a", "r_b", "n_a", "n_b") >= CHANCE_OVERLAP).select("a", "b")
+    likely = estimate("r_a", "r_b", "n_a", "n_b") >= CHANCE_OVERLAP
+    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", likely.alias("likely"))
+
+
+def _count_shingles(shingle_words: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNT_BUCKETS, np.int64)
+        for batch in batches:
+            for words in hashed_words(batch.column(1), lower=True):
+                _, value = shingle_sets(words, shingle_words)
+                np.add.at(counts, (value % np.uint64(COUNT_BUCKETS)).astype(np.int64), 1)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["bucket", "n"])
+
+    return run
+
+
+def _rarest_shingles(shingle_words: int, min_percent: int, counts: np.ndarray):
+    """Of each set the rarest shingles, one of which any set that overlaps
+    enough must share. ``n_left`` counts the set's shingles from this one on."""
+    schema = pa.schema([(name, pa.int64()) for name in ("set_id", "shingle", "n_left", "n")])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in hashed_words(batch.column(1), lower=True):
+                owner, value = shingle_sets(words, shingle_words)
+                order = np.lexsort((value, counts[(value % np.uint64(len(counts))).astype(np.int64)], owner))
+                value = value[order]
+                n = np.bincount(owner, minlength=words.n_texts)[owner]
+                n_left = n - (np.arange(len(owner)) - np.searchsorted(owner, owner))
+                rare = 100 * n_left >= min_percent * n
+                ids = batch.column(0).slice(words.first_text, words.n_texts).to_numpy()
+                columns = ids[owner[rare]], value[rare].view(np.int64), n_left[rare], n[rare]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], schema=schema)
+
+    return run
+
+
+def _links_beside(
+    links: DataFrame, texts: DataFrame, sets: DataFrame, shingle_words: int, min_percent: int
+) -> DataFrame:
+    """Links between sets whose common bucket lost a link, unless likely links
+    connect them already.
+
+    Sets that overlap enough share one of their rarest shingles, in whatever
+    order all shingles are ranked. Ranking by count keeps text that many
+    documents share out of the join.
+    """
+    smallest = links.where("NOT likely").select("b").distinct()
+    members = links.join(smallest, "b").select("a").union(smallest).distinct().withColumnRenamed("a", "set_id")
+    family = components(links.where("likely")).select(F.col("node").alias("set_id"), "component")
+    members = stored(
+        members.join(sets.select("set_id", "text_id"), "set_id")
+        .join(family, "set_id", "left")
+        .select("set_id", "text_id", F.coalesce("component", "set_id").alias("family")),
+        "crowded-sets",
+    )
+    crowded = join_checked(texts, members, ["text_id"]).select("set_id", "text")
+    rows = crowded.mapInArrow(_count_shingles(shingle_words), "bucket long, n long")
+    rows = rows.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNT_BUCKETS, np.int64)
+    counts[rows.column("bucket").to_numpy()] = rows.column("n").to_numpy()
+    rarest = crowded.mapInArrow(
+        _rarest_shingles(shingle_words, min_percent, counts), "set_id long, shingle long, n_left long, n long"
+    )
+    rarest = stored(join_checked(rarest.distinct(), members.drop("text_id"), ["set_id"]), "rare-shingles")
+    between = rarest.groupBy("shingle").agg(F.min("family").alias("low"), F.max("family").alias("high"))
+    rarest = rarest.join(between.where("low < high").select("shingle"), "shingle")
+    a, b = rarest.alias("a"), rarest.alias("b")
+    least = F.least("a.n_left", "b.n_left") * (100 + min_percent)
+    enough = least >= (F.col("a.n") + F.col("b.n")) * min_percent
+    apart = (F.col("a.set_id") > F.col("b.set_id")) & (F.col("a.family") != F.col("b.family"))
+    pairs = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & apart & enough)
+    pairs = pairs.select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()
+    return _estimated(pairs, sets).where("likely").select("a", "b")
 
 
 def _compare_block(shingle_words: int, min_percent: int):
@@ -288,7 +374,12 @@ def group_near_duplicates(
         "sketches",
     )
     sets = stored(sketched.where("n_shingles > 0").dropDuplicates(["set_id"]), "sets")
-    families = components(_candidate_links(sets)).select(
+    candidates = _candidate_links(sets)
+    near = candidates.where("likely").select("a", "b")
+    if not candidates.where("NOT likely").isEmpty():
+        texts = body.select("text_id", "text")
+        near = near.union(_links_beside(candidates, texts, sets, shingle_words, min_percent))
+    families = components(near).select(
         F.col("node").alias("set_id"), F.col("component").alias("family")
     )
     families = families.join(sets.select("set_id", "text_id"), "set_id")

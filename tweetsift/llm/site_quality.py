@@ -27,9 +27,14 @@ from tweetsift.operators.joins import join_checked
 
 BUCKETS = 1 << 17
 SAMPLE_DOCUMENTS = 20_000
-# A word counts only when its link with the label is this many standard errors.
-SIGNIFICANCE = 4.0
+# Each word's weight is drawn towards 0 as if this many more documents held it,
+# good and bad ones in their usual shares.
+PRIOR_DOCUMENTS = 10.0
 MAX_WEIGHT = 6.0
+# Words below these weights are counted, and this many lowest weights summed up.
+BAD_WEIGHTS = (-1.0, -2.0)
+LOWEST_WEIGHTS = (2, 4)
+FEATURES = 5 + len(BAD_WEIGHTS) + len(LOWEST_WEIGHTS)
 KEEP_PROBABILITY = 0.5
 
 
@@ -57,7 +62,8 @@ def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def word_weights(labelled: DataFrame) -> np.ndarray:
     """Log-ratio of good to bad documents that hold a word, per hash bucket;
-    0 where it may be chance. ``labelled`` has text and good (boolean)."""
+    the fewer documents, the nearer to 0. ``labelled`` has text and good
+    (boolean)."""
     rows = (
         labelled.select("text", "good")
         .mapInArrow(_count_documents, "bucket long, bad long, good long")
@@ -68,22 +74,29 @@ def word_weights(labelled: DataFrame) -> np.ndarray:
     counts = np.zeros((2, BUCKETS + 1))
     at = rows.column("bucket").to_numpy()
     counts[0, at], counts[1, at] = rows.column("bad").to_numpy(), rows.column("good").to_numpy()
-    bad, good = counts[:, :-1] + 0.5
-    total_bad, total_good = counts[:, -1] + 1
-    ratio = np.log(good / total_good) - np.log(bad / total_bad)
-    error = np.sqrt(1 / good + 1 / bad)
-    return np.where(np.abs(ratio) > SIGNIFICANCE * error, np.clip(ratio, -MAX_WEIGHT, MAX_WEIGHT), 0.0)
+    total = counts[:, -1:] + 1
+    smoothed = counts[:, :-1] + PRIOR_DOCUMENTS * total / total.sum()
+    bad, good = np.log(smoothed / total)
+    return np.clip(good - bad, -MAX_WEIGHT, MAX_WEIGHT)
 
 
 def features(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
     """Per text: mean weight, lowest weight, share of words with a negative
-    weight, share of distinct words, and log of the number of words."""
-    out = np.zeros((len(texts), 5))
+    weight, share of distinct words, and log of the number of words; then, of
+    its distinct words, how many are below each of ``BAD_WEIGHTS`` and the sums
+    of the lowest negative weights. Several rare words together are evidence
+    that none of them is alone."""
+    out = np.zeros((len(texts), FEATURES))
     for words in hashed_words(texts):
         text, bucket = _word_buckets(words)
         weight = weights[bucket]
         n = np.bincount(text, minlength=words.n_texts)
-        distinct = np.bincount(np.unique(text * BUCKETS + bucket) // BUCKETS, minlength=words.n_texts)
+        present = np.unique(text * BUCKETS + bucket)
+        holder, each = present // BUCKETS, weights[present % BUCKETS]
+        distinct = np.bincount(holder, minlength=words.n_texts)
+        order = np.lexsort((each, holder))
+        rank = np.arange(len(holder)) - np.searchsorted(holder, holder)
+        negative = np.minimum(each[order], 0)
         lowest = np.zeros(words.n_texts)
         np.minimum.at(lowest, text, weight)
         some = np.maximum(n, 1)
@@ -94,6 +107,8 @@ def features(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
                 np.bincount(text, weight < 0, words.n_texts) / some,
                 distinct / some,
                 np.log1p(n),
+                *(np.bincount(holder, each < limit, words.n_texts) for limit in BAD_WEIGHTS),
+                *(np.bincount(holder, negative * (rank < k), words.n_texts) for k in LOWEST_WEIGHTS),
             ]
         )
     return out
@@ -119,7 +134,7 @@ def train(docs: DataFrame, labels: DataFrame, key: str, text: str) -> Callable[[
         .limit(SAMPLE_DOCUMENTS)
         .collect()
     )
-    x = np.array([r.x for r in sample]).reshape(-1, 5)
+    x = np.array([r.x for r in sample]).reshape(-1, FEATURES)
     trees = boosting.fit(x, np.array([float(r.good) for r in sample]))
     return F.arrow_udf(lambda t: pa.array(trees.predict(features(t, weights))), "double")
 

@@ -105,6 +105,13 @@ class Vocabulary:
     def encode(self, text: str) -> np.ndarray:
         return self._encoding.encode_to_numpy(text, allowed_special="all")
 
+    def encode_plain(self, text: str) -> np.ndarray:
+        """The ids of a text in which special tokens are ordinary text."""
+        return self._encoding.encode_to_numpy(text, disallowed_special=())
+
+    def all_token_bytes(self) -> list[bytes]:
+        return self.token_bytes(np.arange(self._encoding.n_vocab))
+
     def token_bytes(self, ids: np.ndarray) -> list[bytes]:
         return self._encoding.decode_tokens_bytes(ids.tolist())
 

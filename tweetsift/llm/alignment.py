@@ -34,6 +34,7 @@ from pyspark.sql.functions import arrow_udf
 from tweetsift.llm import tables
 from tweetsift.llm.bpe import Tokenizer, Vocabulary
 from tweetsift.llm.stages import stored
+from tweetsift.llm.words import BLOCK_BYTES
 
 PIECES_FILE = "piece_bpe_32k.model"
 
@@ -261,7 +262,7 @@ def align(
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = pair.aligner()
-        for batch in batches:
+        for batch in (small for large in batches for small in _small(large)):
             fragments = (aligner.fragment(next(parts(t))) if t else _EMPTY for t in _texts(batch.column(1)))
             yield _beside(batch.select([0]), RESULT, map(finished, fragments))
 
@@ -316,6 +317,15 @@ def _align_long(docs: DataFrame, pair: TokenizerPair, kind: str, part_chars: int
     return level.mapInArrow(finish, f"key {kind}, {_RESULT}")
 
 
+def _small(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A batch in pieces of about ``BLOCK_BYTES`` of text: groups written as text
+    take several times the space of what they align."""
+    upto = np.cumsum(pc.binary_length(batch.column(1)).fill_null(0).to_numpy(zero_copy_only=False))
+    edges = np.flatnonzero(np.diff(upto // BLOCK_BYTES, prepend=-1, append=-1))
+    for lo, hi in zip(edges[:-1], edges[1:]):
+        yield batch.slice(lo, hi - lo)
+
+
 def _texts(column: pa.Array) -> Iterator[str | None]:
     return (value.as_py() for value in column)
 

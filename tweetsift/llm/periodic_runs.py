@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from tweetsift.llm.words import Words, hashed_words, mix, ngram_hashes
+from tweetsift.llm.words import Words, hashed_words, mix, ngram_hashes, replaced
 
 MIN_WORDS = 24
 MIN_TURNS = 3
@@ -217,21 +217,12 @@ def periodic_runs(text: Column) -> Column:
             )
             offsets = pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32))
             yield pa.StructArray.from_arrays(
-                [pa.ListArray.from_arrays(offsets, entries), _replaced(texts, changed)], ["runs", "collapsed"]
+                [pa.ListArray.from_arrays(offsets, entries), replaced(texts, changed)], ["runs", "collapsed"]
             )
 
     return find(text)
 
 
-def _replaced(texts: pa.Array, changed: dict[int, str]) -> pa.Array:
-    if not changed:
-        return texts.cast(pa.string())
-    mask = np.zeros(len(texts), bool)
-    mask[list(changed)] = True
-    values = pa.array([changed[i] for i in sorted(changed)], pa.string())
-    return pa.compute.replace_with_mask(texts.cast(pa.string()), pa.array(mask), values)
-
-
 def collapse_runs(docs: DataFrame, text: str = "text") -> DataFrame:
     """Keep only the first turn of every periodic run of a text column. All
     rows and other columns stay as they are."""

@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Texts are hashed in blocks of about this many bytes, which bounds the
 # temporary arrays to some ten MB whatever the batch holds.
@@ -134,3 +135,55 @@ def range_hashes(hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.n
     total = np.zeros(len(hashes) + 1, np.uint64)
     np.cumsum(hashes * up[: len(hashes)], out=total[1:])
     return mix((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64))
+
+
+class Lines(NamedTuple):
+    """The lines of some consecutive texts, in order."""
+
+    first_text: int
+    text: np.ndarray  # index of each line's text, counted from first_text
+    start: np.ndarray  # byte offsets into the block, without the line's end
+    end: np.ndarray
+    chars: np.ndarray  # characters of the line without white space at its ends
+    hashes: np.ndarray  # two 64-bit hashes of these characters in lower case (A-Z)
+
+
+def hashed_lines(column: pa.Array) -> Iterator[Lines]:
+    """The hashed lines of a text column, split at ``\\n``, in blocks of whole
+    texts. Null and empty texts have one empty line."""
+    data, offsets = text_bytes(column)
+    first, n = 0, len(column)
+    while first < n:
+        last = int(np.searchsorted(offsets, offsets[first] + BLOCK_BYTES, "right")) - 1
+        last = min(max(last, first + 1), n)
+        yield _lines(first, data[offsets[first] : offsets[last]], offsets[first + 1 : last + 1] - offsets[first])
+        first = last
+
+
+def _lines(first: int, data: np.ndarray, text_ends: np.ndarray) -> Lines:
+    # Twice the place where a line ends, plus one where that is a line break.
+    marks = np.sort(np.append(2 * text_ends, 2 * np.flatnonzero(data == 0x0A) + 1), kind="stable")
+    closes_text = marks % 2 == 0
+    start, end = np.append(0, (marks[:-1] + 1) // 2), marks // 2
+    solid = np.append(np.flatnonzero(~_SEPARATOR[data]), 0)
+    lo, hi = np.searchsorted(solid[:-1], start), np.searchsorted(solid[:-1], end)
+    left = np.where(hi > lo, solid[lo], 0)
+    right = np.where(hi > lo, solid[hi - 1] + 1, 0)
+    chars = np.append(0, np.cumsum(data & 0xC0 != 0x80))
+    up, down = _power_tables(max(len(data), BLOCK_BYTES) + 1)
+    hashes = []
+    for values in (_VALUES, mix(_VALUES)):
+        total = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(values[_LOWER[data]] * up[: len(data)], out=total[1:])
+        hashes.append(mix((total[right] - total[left]) * down[left] + (right - left).astype(np.uint64)))
+    return Lines(first, np.cumsum(closes_text) - closes_text, start, end, chars[right] - chars[left], np.stack(hashes))
+
+
+def replaced(texts: pa.Array, changed: dict[int, str]) -> pa.Array:
+    """A text column with new values at some positions."""
+    texts = texts.cast(pa.string())
+    if not changed:
+        return texts
+    mask = np.zeros(len(texts), bool)
+    mask[list(changed)] = True
+    return pc.replace_with_mask(texts, pa.array(mask), pa.array([changed[i] for i in sorted(changed)], pa.string()))

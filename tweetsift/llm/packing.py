@@ -1,6 +1,6 @@
 """Packing of documents into training sequences of a fixed length.
 
-Documents are packed in groups of a few million tokens, each inside one task
+Documents are packed in groups of a million tokens, each inside one task
 and without a shuffle, so packing scales with the number of input splits and
 a lost executor only repeats its own splits. In a group:
 
@@ -33,7 +33,9 @@ from tweetsift.llm.bpe import Tokenizer, encode_text
 
 WINDOW = 2048
 CLASS_TOKENS = 16
-GROUP_TOKENS = 1 << 22
+GROUP_TOKENS = 1 << 20
+# Pieces that leave a task together, at most a few MB of tokens.
+_PIECES_AT_ONCE = 512
 # Sequence ids are the task's number shifted by this, plus a running number.
 _TASK_SHIFT = 40
 
@@ -171,17 +173,16 @@ def pack(
                 ids.append(tokens.astype("<u4", copy=False))
                 held += len(tokens)
                 if held >= GROUP_TOKENS:
-                    out, base = pack_group(keys, ids, base, batch.schema.field(0).type)
-                    yield from out
+                    base = yield from pack_group(keys, ids, base, batch.schema.field(0).type)
                     keys, ids, held = [], [], 0
         if keys:
-            yield from pack_group(keys, ids, base, batch.schema.field(0).type)[0]
+            yield from pack_group(keys, ids, base, batch.schema.field(0).type)
 
     def pack_group(keys, ids, base, key_type):
+        """Yields the pieces of a group and returns the next free sequence id."""
         pieces = plan(np.array([len(i) for i in ids]))
-        out = []
-        for at in range(0, len(pieces), 4096):
-            rows = pieces[at : at + 4096]
+        for at in range(0, len(pieces), _PIECES_AT_ONCE):
+            rows = pieces[at : at + _PIECES_AT_ONCE]
             doc, start, length, sequence, offset = map(list, zip(*rows))
             columns = [
                 pa.array([keys[d] for d in doc], key_type),
@@ -192,8 +193,8 @@ def pack(
                 pa.array(offset, pa.int64()),
                 pa.array([ids[d][s : s + n].tobytes() for d, s, n in zip(doc, start, length)], pa.binary()),
             ]
-            out.append(pa.RecordBatch.from_arrays(columns, schema.names))
-        return out, base + pieces[-1][3] + 1
+            yield pa.RecordBatch.from_arrays(columns, schema.names)
+        return base + pieces[-1][3] + 1
 
     return docs.select(key, text).mapInArrow(run, schema)
 

@@ -200,8 +200,12 @@ def _is_number(kind: str) -> str:
 
 
 def _long(name: str) -> str:
+    return _integer(name, f"{_fact('exact')}.{LONG_MEMBERS[name]}")
+
+
+def _integer(name: str, exact: str) -> str:
     kind, text, plain = _fact(f"{name}_k"), _fact(f"{name}_s"), _fact(f"{name}_l")
-    exact = f"try_cast({_fact('exact')}.{LONG_MEMBERS[name]} AS BIGINT)"
+    exact = f"try_cast({exact} AS BIGINT)"
     integer_text = f"({kind} = 'STRING' AND {text} RLIKE '{_INTEGER_TEXT}')"
     return (
         f"(CASE WHEN {kind} = 'DOUBLE' THEN {exact} "
@@ -262,3 +266,39 @@ def fields() -> dict[str, str]:
         "language": _text("lang"),
         "timestampMs": _long("timestamp_ms"),
     }
+
+
+def may_hold(value: str, key: str) -> str:
+    """False only for lines that cannot have ``key`` with a value other than
+    null. Most lines are told apart this way without parsing them again. A key
+    may be spelled with escaped letters."""
+    v = quote(value)
+    return f"""({v} RLIKE '"{key}"\\\\s*:\\\\s*[^n\\\\s]' OR {v} RLIKE '\\\\\\\\u00[4-7]')"""
+
+
+def other_integer(value: str, path: str) -> list[list[str]]:
+    """The integer at ``path`` (``delete.status.id``, say) of a line, which need
+    not be a valid tweet, converted like a tweet id. Some projections, one after
+    another, so that each line is parsed once; the last one gives ``_integer``.
+    It is NULL unless the line is exactly one JSON object that holds such a value.
+    """
+    top, *inner = path.split(".")
+    wrapped, member, members = _wrapped(value), _fact("member"), _fact("members")
+    found = f"from_json({wrapped}, 'array<struct<{top}:variant>>')"
+    at = f"try_variant_get({member}, '$.{'.'.join(inner)}', 'variant')" if inner else member
+    kind = _EXACT
+    for key in reversed(path.split(".")):
+        kind = f"struct<{key}:{kind}>"
+    one = f"CASE WHEN size({members}) = 1 AND json_array_length({wrapped}) = 1 THEN get({members}, 0).{top} END"
+    exact = f"CASE WHEN {_fact('other_k')} = 'DOUBLE' THEN get(from_json({wrapped}, 'array<{kind}>'), 0).{path} END"
+    return [
+        [f"CASE WHEN {may_hold(value, top)} THEN {found} END AS {members}"],
+        [f"{one} AS {member}"],
+        [
+            f"schema_of_variant({at}) AS {_fact('other_k')}",
+            f"try_variant_get({at}, '$', 'string') AS {_fact('other_s')}",
+            f"try_variant_get({at}, '$', 'bigint') AS {_fact('other_l')}",
+        ],
+        [f"{exact} AS {_fact('other_exact')}"],
+        [f"{_integer('other', _fact('other_exact'))} AS _integer"],
+    ]

@@ -36,3 +36,21 @@ def join_checked(
     count is within ``max_rows``."""
     side = F.broadcast(small) if is_small(small, max_rows) else small
     return large.join(side, on, how)
+
+
+# Keys that many rows share are joined apart from the rest, this many at a time.
+POPULAR_KEYS = 1000
+
+
+def join_popular(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
+    """Inner join of ``rows`` with ``table``, which has one row per value of ``on``.
+
+    The ``POPULAR_KEYS`` values that most rows share go to where the rows are, so
+    no task gathers all rows of a popular value. The others, at most one in a
+    thousand rows each, are shuffled.
+    """
+    popular = rows.groupBy(on).count().orderBy(F.desc("count"), on).limit(POPULAR_KEYS)
+    known = F.broadcast(table.join(F.broadcast(popular.select(on)), on, "left_semi"))
+    popular_keys = F.broadcast(popular.select(on))
+    others = rows.join(popular_keys, on, "left_anti").join(table, on)
+    return rows.join(known, on).unionByName(others)

@@ -104,3 +104,12 @@ def to_json_lines(df: DataFrame, columns: list[str] | None = None, name: str = "
     columns = columns or TWEET_COLUMNS
     others = [c for c in df.columns if c not in columns]
     return df.select(*others, F.to_json(F.struct(*columns), {"ignoreNullFields": "true"}).alias(name))
+
+
+def with_integer(df: DataFrame, name: str, path: str, value: str = "value") -> DataFrame:
+    """Add column ``name``, the integer that each line holds at ``path``, a dotted
+    list of keys. Integers are read like tweet ids; NULL where there is none."""
+    out = df
+    for expressions in R.other_integer(value, path):
+        out = out.selectExpr("*", *expressions)
+    return out.select(*df.columns, F.col("_integer").alias(name))

@@ -40,5 +40,8 @@ def write_run(tweets: DataFrame, path: str, key: str, replace_all: bool = False)
     """Write a run's tweets to its folder under ``path``; with ``replace_all``
     everything else under ``path`` is replaced as well."""
     if replace_all and holds_other_runs(tweets.sparkSession, path, key):
-        tweets.limit(0).withColumn("run", F.lit(key)).write.partitionBy("run").mode("overwrite").json(path)
+        tweets.limit(0).withColumn("run", F.lit(key)).write.partitionBy("run").mode("overwrite").option(
+            # A session may be set to keep partitions that a write does not touch.
+            "partitionOverwriteMode", "static"
+        ).json(path)
     write_json_lines(tweets, run_folder(path, key), mode="overwrite")

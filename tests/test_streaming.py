@@ -224,3 +224,27 @@ def test_folding_counts_changes_nothing_a_reader_sees(spark, tmp_path):
         os.makedirs(os.path.join(out, fs.SNAPSHOTS, f"batch_id={i + 1}"), exist_ok=True)
         assert read() == before
     assert before == [("en", 1), ("es", 3), ("fr", 1)]
+
+
+def test_reply_times_in_any_landing_order(spark, tmp_path):
+    """Made-up replies that land before, with and after the tweets they answer.
+    Files land one at a time, and the stream starts again after each."""
+    def line(tweet, ms, answers=None):
+        reply = "null" if answers is None else answers
+        return _hour_line(tweet, "en", ms).replace('"text"', f'"in_reply_to_status_id":{reply},"text"')
+
+    files = [
+        [line(2, 20, 1), line(3, 30, '"1"'), line(9, 90, 8), line(5, 50, 5)],
+        [line(1, 10), line(4, 40, 3), "not json"],
+        [line(2, 20, 1), line(1, 10), line(1, 11), line(6, 60, 404)],
+    ]
+    expected = {(2, 1, 20, 10), (3, 1, 30, 10), (5, 5, 50, 50), (4, 3, 40, 30), (2, 1, 20, 11), (3, 1, 30, 11)}
+    for order in ([0, 1, 2], [2, 1, 0]):
+        watch, out, checkpoint = (str(tmp_path / f"{order[0]}" / d) for d in ("watch", "out", "checkpoint"))
+        for n, i in enumerate(order):
+            os.makedirs(os.path.join(watch, str(i)))
+            with open(os.path.join(watch, str(i), "a.json"), "w") as file:
+                file.write("\n".join(files[i]))
+            fs.start_reply_time_stream(spark, watch, out, checkpoint).awaitTermination()
+        rows = [tuple(r) for r in fs.read_reply_times(spark, out).collect()]
+        assert len(rows) == len(expected) and set(rows) == expected

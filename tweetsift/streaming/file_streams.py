@@ -32,6 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tweetsift.operators import records as ops
 from tweetsift.plans.outputs import split_valid_and_rejected
+from tweetsift.plans.threads import tweets_with_replies
 from tweetsift.schema import TWEET_COLUMNS
 from tweetsift.sinks.json_lines import read_json_lines
 from tweetsift.sinks.run_folders import folder_names
@@ -188,6 +189,56 @@ def start_window_count_stream(
     return _start(writer, trigger)
 
 
+# Replies to one tweet are spread over this many keys, each with a copy of the
+# tweet, so that one task does not hold all replies to a popular tweet.
+REPLY_SPREAD = 4
+
+REPLY_TIMES = "replyId LONG, parentId LONG, reply_ms LONG, parent_ms LONG"
+
+
+def start_reply_time_stream(
+    spark: SparkSession,
+    watch_dir: str,
+    output_dir: str,
+    checkpoint_dir: str,
+    max_files_per_trigger: int | None = None,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Match landing replies with the tweets they answer, whichever lands first.
+
+    Appends one row per different reply and parent to a Parquet folder: replyId,
+    parentId, and the timestampMs of both. A match may come at any time, so the
+    state keeps the ids and times of all tweets; it needs a state store on disk
+    (``spark.sql.streaming.stateStore.providerClass`` for RocksDB) once they
+    outgrow the executors' memory.
+    """
+    tweets = tweets_with_replies(watch_lines(spark, watch_dir, max_files_per_trigger))
+    replies = (
+        tweets.where("repliesTo IS NOT NULL")
+        .selectExpr("tweetId AS replyId", "repliesTo AS parentId", "timestampMs AS reply_ms")
+        .withColumn("spread", F.pmod(F.xxhash64("replyId"), F.lit(REPLY_SPREAD)))
+        .dropDuplicates()
+    )
+    parents = (
+        tweets.selectExpr("tweetId AS parentId", "timestampMs AS parent_ms")
+        .withColumn("spread", F.explode(F.expr(f"sequence(0L, {REPLY_SPREAD - 1}L)")))
+        .dropDuplicates()
+    )
+    matched = replies.join(parents, ["parentId", "spread"]).select("replyId", "parentId", "reply_ms", "parent_ms")
+    writer = (
+        matched.writeStream.format("parquet")
+        .outputMode("append")
+        .option("path", output_dir)
+        .option("checkpointLocation", checkpoint_dir)
+    )
+    return _start(writer, trigger)
+
+
+def read_reply_times(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The matches found so far."""
+    return spark.read.schema(REPLY_TIMES).parquet(output_dir)
+
+
 # Folder of the snapshots of a running count; readers of the updates skip it.
 SNAPSHOTS = "_snapshots"
 

@@ -90,9 +90,19 @@ def test_trees_in_sql_equal_the_trees_in_python(spark):
     assert np.allclose(got, scores)
 
 
-def test_thresholds_keep_the_precision():
-    scores, y = np.array([5.0, 4, 3, 3, 2, 1]), np.array([1.0, 1, 1, 0, 1, 0])
-    assert boosting.threshold_for_precision(scores, y, 0.99) == 4
-    assert boosting.threshold_for_precision(scores, y, 0.8) == 2
-    assert boosting.threshold_for_precision(scores[-1:], y[-1:], 0.5) is None
-    assert boosting.threshold_for_precision(scores[:0], y[:0], 0.5) is None
+def test_phone_numbers_that_no_pattern_matches(spark):
+    """Half of the made-up numbers lack the country code that the pattern needs."""
+    rng = np.random.default_rng(8)
+    digits = lambda n: "".join(map(str, rng.integers(0, 10, n)))
+    texts = []
+    for i in range(3000):
+        number = f"({digits(3)}) {digits(3)}-{digits(4)}"
+        texts += [f"call me: +1 {number} today", f"or call {number} instead"]
+        texts += [f"order {digits(9)} of 2024-05-{i % 28 + 1:02} shipped", f"version 10.{digits(2)}.{digits(5)} page {digits(8)}"]
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    added = [0, 0, 0, 0]
+    for r in private_data.find(df).collect():
+        extra = set(r.spans) - set(r.certain)
+        added[r.id % 4] += bool(extra)
+        assert all(texts[r.id][s.start : s.end].startswith("(") for s in extra)
+    assert added[1] > 2900 and added[0] == added[2] == added[3] == 0

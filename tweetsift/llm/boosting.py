@@ -95,13 +95,3 @@ def _grow(x: np.ndarray, gradient: np.ndarray, weight: np.ndarray, depth: int) -
         _grow(x[low], gradient[low], weight[low], depth - 1),
         _grow(x[~low], gradient[~low], weight[~low], depth - 1),
     )
-
-
-def threshold_for_precision(scores: np.ndarray, y: np.ndarray, precision: float) -> float | None:
-    """The lowest score such that the rows at or over it have the precision;
-    None when no score has it. Equal scores stay together."""
-    order = np.argsort(-scores, kind="stable")
-    share = np.cumsum(y[order]) / np.arange(1, len(y) + 1)
-    last_of_tie = np.append(np.diff(scores[order]) != 0, True)[: len(y)]
-    good = np.flatnonzero((share >= precision) & last_of_tie)
-    return float(scores[order][good[-1]]) if len(good) else None

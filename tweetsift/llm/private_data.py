@@ -3,11 +3,17 @@
 Patterns with checks of their own (Luhn sum, address range, digit counts) give
 the spans that are certain. Two generators then propose every e-mail-like and
 number-like run of characters, overlapping the certain spans and more. Boosted
-trees judge these candidates by format and context. They learn from a bounded
-sample of candidates, those that overlap a certain span being the positive
-ones, and a threshold per kind is set on the part of the sample kept back, such
-that the selected candidates have the wanted precision. Candidates over it that
-touch no certain span are added.
+trees judge these candidates by format and context.
+
+No text comes with labels, so the certain spans have to teach. Candidates that
+overlap one are known to be personal data. The others are not known to be harmless:
+they are unlabelled, and a phone number without a country code is among them. The
+trees therefore learn how likely a candidate is to be *known*, from features that
+say nothing of what the patterns ask for. If a share c of all personal data is
+known, a candidate is personal data with the probability of being known, divided by
+c. That share is measured for each kind on all candidates kept back from learning,
+and candidates over ``CERTAINTY`` that touch no certain span are added. What fails a
+pattern's own check (Luhn sum, address range) is known to be harmless.
 
 The search and the trees are Spark SQL expressions over each text; only the
 sample passes through the driver.
@@ -42,8 +48,13 @@ CONTEXT_CHARS = 24
 CONTACT_WORDS = "phone|tel|call|fax|mobile|mail|contact|card|visa|account|address|host|server"
 OTHER_WORDS = "version|license|isbn|chapter|section|page|build|release|token|hash"
 
+# Texts and candidates that the trees learn from.
+SAMPLE_TEXTS = 10_000
 SAMPLE_CANDIDATES = 20_000
-PRECISION = 0.95
+CERTAINTY = 0.8
+# Kinds whose patterns cannot rule out what they do not match.
+OPEN_KINDS = (KINDS.index("email"), KINDS.index("phone"))
+_STEPS = 200
 
 _PART = r"^0*+(?:[0-9]{0,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])$"
 
@@ -146,7 +157,7 @@ def _no_matches() -> Column:
 
 
 FEATURES = (
-    "length digits spaces dots hyphens brackets slashes letters plus at dotted_four "
+    "last_digits earlier_digits separator brackets slashes dots letters at host_dot "
     "contact_word other_word after_word before_letter after_letter"
 ).split()
 
@@ -169,18 +180,20 @@ def candidates(text: Column) -> Column:
         four = value.rlike(r"^[0-9]+(\.[0-9]+){3}$")
         at, plus = F.contains(value, F.lit("@")), F.substring(value, 1, 1).isin("+", "(")
         kind = F.when(at, 0).when(four, 1).when(plus, 3).when(count("0123456789") < 12, 3).otherwise(2)
+        # A country code changes nothing about the last two groups of digits.
+        tail = F.right(value, F.lit(CONTEXT_CHARS))
+        group = lambda pattern: number(F.length(F.regexp_extract(tail, pattern, 1)))
+        separator = F.regexp_extract(tail, r"([^0-9]*)[0-9]+$", 1)
         features = [
-            number(F.length(value)),
-            count("0123456789"),
-            count(" "),
-            count("."),
-            count("-"),
-            count("()"),
-            count("/"),
-            number(F.length(F.regexp_replace(value, r"[^\p{L}]", ""))),
-            number(plus),
+            group(r"([0-9]+)$"),
+            group(r"([0-9]+)[^0-9]+[0-9]+$"),
+            number(F.when(separator == "", 0).when(separator == "-", 1).when(separator == " ", 2).otherwise(3)),
+            number(count("()") > 0),
+            number(count("/") > 0),
+            number(count(".") > 0),
+            number(value.rlike(r"\p{L}")),
             number(at),
-            number(four),
+            number(value.rlike(r"@[^.]+\.[^.]")),
             number(before.rlike(CONTACT_WORDS)),
             number(before.rlike(OTHER_WORDS)),
             number(after.rlike(r"\s|^$")),
@@ -198,37 +211,48 @@ def _overlaps(span: Column, others: Column) -> Column:
     return F.exists(others, lambda o: (o["start"] < span["end"]) & (o["end"] > span["start"]))
 
 
-def train(texts: DataFrame, text: str = "text") -> tuple[boosting.Trees, dict[int, float]]:
-    """Trees and a threshold per kind, from at most ``SAMPLE_CANDIDATES``
-    candidates, picked by the hash of their document. Kinds without a
-    threshold of the wanted precision add nothing."""
+def _labelled(texts: DataFrame, text: str, wanted: Column) -> DataFrame:
+    """The candidates of the wanted texts, by ``h``, the hash of the text: kind,
+    f, and whether they are known to be personal data."""
     body = F.col("_text")
-    rows = (
+    return (
         texts.select(F.coalesce(F.col(text), F.lit("")).alias("_text"))
-        .where(body.rlike("[0-9@]"))
-        .select(
-            F.xxhash64("_text").alias("h"), certain_spans(body).alias("spans"), candidates(body).alias("c")
-        )
+        .select("_text", F.xxhash64("_text").alias("h"))
+        .where(wanted & body.rlike("[0-9@]"))
+        .select("h", certain_spans(body).alias("spans"), candidates(body).alias("c"))
         .select("h", "spans", F.explode("c").alias("c"))
-        .select("h", F.col("c.start").alias("s"), "c.kind", "c.f", _overlaps(F.col("c"), F.col("spans")).alias("y"))
-        .orderBy("h", "s", "kind")
-        .limit(SAMPLE_CANDIDATES)
-        .collect()
+        .select("h", F.col("c.start").alias("s"), "c.kind", "c.f", _overlaps(F.col("c"), F.col("spans")).alias("known"))
     )
-    if not rows:
+
+
+def _chance(score: Column) -> Column:
+    return 1 / (1 + F.exp(-score))
+
+
+def train(texts: DataFrame, text: str = "text") -> tuple[boosting.Trees, dict[int, float]]:
+    """Trees, and per kind the chance of being known that makes a candidate
+    personal data.
+
+    The trees learn from the candidates of about ``SAMPLE_TEXTS`` different texts,
+    picked by their hash, ``SAMPLE_CANDIDATES`` at most. The limits come from all
+    candidates of the other half of the texts. Kinds of which none is known add
+    nothing.
+    """
+    n_texts = texts.where(F.col(text).rlike("[0-9@]")).count()
+    share = min(SAMPLE_TEXTS / max(n_texts, 1), 1.0)
+    learning = F.pmod("h", F.lit(2)) == 0
+    sampled = learning & (F.pmod(F.shiftright("h", 1), F.lit(1_000_000)) < 2 * share * 1_000_000)
+    sample = _labelled(texts, text, sampled).dropDuplicates(["h", "s", "kind"])
+    rows = sample.orderBy("h", "s", "kind").limit(SAMPLE_CANDIDATES).collect()
+    if not any(r.known for r in rows):
         return boosting.Trees(0.0, []), {}
-    x = np.array([r.f for r in rows])
-    y = np.array([r.y for r in rows], float)
-    kind = np.array([r.kind for r in rows])
-    held = np.array([r.h % 3 == 0 for r in rows])
-    trees = boosting.fit(x[~held], y[~held])
-    scores = trees.predict(x)
-    limits = {}
-    for k in np.unique(kind):
-        at = held & (kind == k)
-        limit = boosting.threshold_for_precision(scores[at], y[at], PRECISION)
-        if limit is not None:
-            limits[int(k)] = max(limit, 0.0)  # at even odds or better
+    trees = boosting.fit(np.array([r.f for r in rows]), np.array([r.known for r in rows], float))
+    step = F.floor(_chance(trees.score(F.col("f"))) * _STEPS)
+    counted = _labelled(texts, text, ~learning).where("known").groupBy("kind", step.alias("step")).count()
+    known: dict[int, list[tuple[float, int]]] = {}
+    for r in counted.orderBy("kind", "step").collect():
+        known.setdefault(r.kind, []).append(((r.step + 0.5) / _STEPS, r["count"]))
+    limits = {k: sum(p * n for p, n in v) / sum(n for _, n in v) * CERTAINTY for k, v in known.items() if k in OPEN_KINDS}
     return trees, limits
 
 
@@ -247,7 +271,7 @@ def find(docs: DataFrame, text: str = "text", spans: str = "spans", certain: str
     def chosen(known: Column) -> Column:
         picked = F.filter(
             candidates(body),
-            lambda c: (trees.score(c["f"]) >= _limit(limits, c["kind"])) & ~_overlaps(c, known),
+            lambda c: (_chance(trees.score(c["f"])) >= _limit(limits, c["kind"])) & ~_overlaps(c, known),
         )
         plain = F.transform(picked, lambda c: F.struct(c["start"], c["kind"], c["end"]))
         return F.array_sort(F.concat(known, plain.cast("array<struct<start:int,kind:int,end:int>>")))

@@ -1,6 +1,6 @@
 """Packing of documents into training sequences of a fixed length.
 
-Documents are packed in groups of a million tokens, each inside one task
+Documents are packed in groups of two million tokens, each inside one task
 and without a shuffle, so packing scales with the number of input splits and
 a lost executor only repeats its own splits. In a group:
 
@@ -33,7 +33,7 @@ from tweetsift.llm.bpe import Tokenizer, encode_text
 
 WINDOW = 2048
 CLASS_TOKENS = 16
-GROUP_TOKENS = 1 << 20
+GROUP_TOKENS = 1 << 21
 # Pieces that leave a task together, at most a few MB of tokens.
 _PIECES_AT_ONCE = 512
 # Sequence ids are the task's number shifted by this, plus a running number.

@@ -107,6 +107,14 @@ def test_num_files_and_single_file(spark, tmp_path):
     assert _rows(sink.read_json_lines(spark, one)) == _rows(tweets)
 
 
+def test_rows_reach_a_single_file_compressed(spark):
+    tweets = records.parse_tweets(spark, data_dir("sf0.01"))
+    batches = tweets.toArrow().combine_chunks().to_batches()
+    blocks = list(sink.packed_rows(batches))
+    assert sum(b.nbytes for b in blocks) < sum(b.nbytes for b in batches) / 2
+    assert [b.to_pylist() for b in sink.unpacked_rows(blocks)] == [b.to_pylist() for b in batches]
+
+
 def test_publish_several_datasets(spark, tmp_path):
     tweets = records.parse_tweets(spark, data_dir("sf0.001"))
     base = "file://" + str(tmp_path / "bucket")

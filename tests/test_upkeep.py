@@ -89,3 +89,17 @@ def test_stopped_merge_changes_nothing(spark, tmp_path, monkeypatch):
     assert rows_of(table.tweets()) == before
     table.merge(upkeep.entries(lines))
     assert rows_of(table.tweets()) == brute_force(rows, {})
+
+
+def test_merges_write_their_arrivals_and_now_and_then_a_whole_slice(spark, tmp_path):
+    tweet = lambda i: json.dumps({"id": i, "text": "made up", "user": {}, "lang": "en", "timestamp_ms": 1})
+    rows = [(n, n, tweet(n)) for n in range(1, 60)]
+    lines = spark.createDataFrame([(*r, None) for r in rows], "file_id long, line_no long, value string, arrived_at timestamp")
+    table = upkeep.TweetTable(spark, str(tmp_path))
+    table.merge(upkeep.entries(lines.where("line_no < 50")))
+    for n in range(50, 60):
+        table.merge(upkeep.entries(lines.where(f"line_no = {n}")))
+        assert all(len(parts) < upkeep.MAX_PARTS for parts in table._parts().values())
+    written = [spark.read.parquet(str(folder)).count() for folder in (tmp_path / "slices").iterdir()]
+    assert sum(written) < 3 * len(rows)
+    assert rows_of(table.tweets()) == brute_force(rows, {})

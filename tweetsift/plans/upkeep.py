@@ -7,9 +7,11 @@ are cut into batches, in whatever order they come, and however often one is
 merged.
 
 Tweet ids are time-ordered, so the table is cut into slices of ids, about one per
-day. A merge reads and writes only slices that its arrivals touch. New versions lie
-beside the old ones; a small list of the current version of each slice is written
-last, so a merge that stops half-way changes nothing.
+day. A merge adds its arrivals to the slices they touch, as a further part of each;
+readers combine the parts. A slice with ``MAX_PARTS`` of them is written anew as one,
+so a tweet is not written again each time that others of its day arrive. New parts lie
+beside the old ones; a small list of the current parts of each slice is written last,
+so a merge that stops half-way changes nothing.
 """
 
 from __future__ import annotations
@@ -31,6 +33,9 @@ NOTICE_KEY = "delete.status.id"
 # make 51,000 slices, which bounds the list of slices.
 SLICE_IDS = 86_400_000 << 22
 
+# Parts of a slice that readers combine at most.
+MAX_PARTS = 6
+
 _SEEN = "struct<undated:boolean,arrived_at:timestamp,file_id:bigint,line_no:bigint>"
 _TWEET = TWEET_DDL.replace("tweetId BIGINT, ", "").replace(" ", ":").replace(":,", ",").replace(",:", ",")
 ENTRY = f"tweetId BIGINT, withdrawn BOOLEAN, seen {_SEEN}, tweet struct<{_TWEET}>"
@@ -73,43 +78,53 @@ class TweetTable:
         self._spark = spark
         self._folder = folder.rstrip("/")
 
-    def _versions(self) -> dict[int, int]:
-        """The merge that wrote the current version of each slice."""
+    def _parts(self) -> dict[int, list[int]]:
+        """The merges that wrote the current parts of each slice."""
         root = f"{self._folder}/current"
         merges = sorted((int(n.split("=")[1]) for n in folder_names(self._spark, root) if "=" in n), reverse=True)
+        parts: dict[int, list[int]] = {}
         for merge in merges:
             if "_SUCCESS" in folder_names(self._spark, f"{root}/merge={merge}"):
-                rows = self._spark.read.schema("slice LONG, version LONG").parquet(f"{root}/merge={merge}").collect()
-                return {r.slice: r.version for r in rows}
-        return {}
+                for r in self._spark.read.schema("slice LONG, version LONG").parquet(f"{root}/merge={merge}").collect():
+                    parts.setdefault(r.slice, []).append(r.version)
+                break
+        return parts
 
-    def _read(self, versions: dict[int, int]) -> DataFrame:
-        paths = [f"{self._folder}/slices/merge={v}/slice={s}" for s, v in versions.items()]
+    def _read(self, parts: dict[int, list[int]]) -> DataFrame:
+        paths = [f"{self._folder}/slices/merge={v}/slice={s}" for s, versions in parts.items() for v in versions]
         return self._spark.read.schema(ENTRY).parquet(*paths) if paths else self._spark.createDataFrame([], ENTRY)
 
     def merge(self, arrived: DataFrame) -> None:
         """Take in the :func:`entries` of some lines."""
-        versions = self._versions()
-        arrived = written(_combined(arrived), "arrivals")
-        number = F.floor(F.col("tweetId") / SLICE_IDS)
-        touched = {r.slice for r in arrived.select(number.alias("slice")).distinct().collect()}
+        parts = self._parts()
+        merge = max((v for versions in parts.values() for v in versions), default=0) + 1
+        touched = self._add(arrived, merge)
         if not touched:
             return
-        merge = max(versions.values(), default=0) + 1
-        earlier = self._read({s: v for s, v in versions.items() if s in touched})
-        # Rebalancing gives few files per slice and splits a slice that holds most rows.
-        merged = _combined(earlier.unionByName(arrived)).withColumn("slice", number).hint("rebalance", "slice")
-        self._write(merged, f"slices/merge={merge}", "slice")
-        current = self._spark.createDataFrame([*{**versions, **dict.fromkeys(touched, merge)}.items()], "slice LONG, version LONG")
+        parts |= {s: [*parts.get(s, []), merge] for s in touched}
+        full = {s: versions for s, versions in parts.items() if len(versions) >= MAX_PARTS}
+        if full:
+            merge += 1
+            parts |= {s: [merge] for s in self._add(self._read(full), merge)}
+        rows = [(s, v) for s, versions in parts.items() for v in versions]
+        current = self._spark.createDataFrame(rows, "slice LONG, version LONG")
         self._write(current.coalesce(1), f"current/merge={merge}")
 
+    def _add(self, found: DataFrame, merge: int) -> list[int]:
+        """Write entries, combined, as new parts of their slices; returns the slices."""
+        number = F.floor(F.col("tweetId") / SLICE_IDS)
+        # Rebalancing gives few files per slice and splits a slice that holds most rows.
+        self._write(_combined(found).withColumn("slice", number).hint("rebalance", "slice"), f"slices/merge={merge}", "slice")
+        names = folder_names(self._spark, f"{self._folder}/slices/merge={merge}")
+        return [int(n.split("=")[1]) for n in names if n.startswith("slice=")]
+
     def _write(self, df: DataFrame, name: str, *by: str) -> None:
         writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(*by).parquet(f"{self._folder}/{name}")
 
     def tweets(self) -> DataFrame:
         """The tweets that are not withdrawn, as the six tweet columns."""
-        known = self._read(self._versions()).where("NOT withdrawn")
+        known = _combined(self._read(self._parts())).where("NOT withdrawn")
         return known.select("tweetId", *(F.col(f"tweet.{c}").alias(c) for c in TWEET_COLUMNS[1:]))
 
 

@@ -194,6 +194,23 @@ def test_every_possible_time_counts_and_impossible_ones_do_no_harm(spark, tmp_pa
     assert got == {(t // hour * hour * 1000, 1) for t in (times[0], times[1], times[4])}
 
 
+def test_micro_batches_follow_the_size_of_files_and_not_their_number(spark, tmp_path, monkeypatch):
+    watch = tmp_path / "watch"
+    watch.mkdir()
+    line = _hour_line(1, "es", 1714521600000)
+    for i in range(6):
+        (watch / f"{i}.json").write_text(line)
+
+    def batches(limit):
+        monkeypatch.setattr(fs, "MAX_BATCH_BYTES", limit)
+        out = tmp_path / f"out-{limit}"
+        fs.start_language_count_stream(spark, str(watch), str(out), str(tmp_path / f"ckpt-{limit}")).awaitTermination()
+        assert [tuple(r) for r in fs.read_latest_counts(spark, str(out), fs.LANGUAGE_COUNTS).collect()] == [("es", 6)]
+        return len(list(out.glob("batch_id=*")))
+
+    assert (batches(2 * len(line)), batches(1 << 30)) == (3, 1)
+
+
 def test_files_much_older_than_the_newest_are_read(spark, tmp_path):
     watch, out, ckpt = (str(tmp_path / d) for d in ("watch", "out", "ckpt"))
     os.makedirs(watch)

@@ -11,6 +11,7 @@ import datetime as dt
 import os
 import time
 
+import pytest
 from pyspark.sql import functions as F
 from record_cases import CASES, GOOD
 
@@ -211,6 +212,23 @@ def test_micro_batches_follow_the_size_of_files_and_not_their_number(spark, tmp_
     assert (batches(2 * len(line)), batches(1 << 30)) == (3, 1)
 
 
+@pytest.mark.parametrize("start", [fs.start_window_count_stream])
+def test_subfolders_share_listing_tasks(spark, tmp_path, start):
+    watch = tmp_path / "watch"
+    for i in range(60):
+        (watch / str(i)).mkdir(parents=True)
+        (watch / str(i) / "a.json").write_text(_hour_line(i, "es", 1714521600000))
+    context = spark.sparkContext
+    context.setJobGroup("loading", "the first listing of the watched folder")
+    query = start(spark, str(watch), str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    query.awaitTermination()
+    status = context.statusTracker()
+    jobs = [j for group in ("loading", query.runId) for j in status.getJobIdsForGroup(group)]
+    tasks = [status.getStageInfo(s).numTasks for j in jobs for s in status.getJobInfo(j).stageIds]
+    assert len(jobs) > 2 and max(tasks) < 60
+
+
 def test_files_much_older_than_the_newest_are_read(spark, tmp_path):
     watch, out, ckpt = (str(tmp_path / d) for d in ("watch", "out", "ckpt"))
     os.makedirs(watch)

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tweetsift.llm import tables
 from tweetsift.llm.native import words
-from tweetsift.llm.stages import stored
+from tweetsift.llm.stages import pass_texts_in_small_batches, stored
 from tweetsift.llm.words import hashed_words, ngram_hashes, range_hashes
 
 MIN_WORDS = 35
@@ -194,6 +194,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", min_words: int = MIN_WOR
     empty. Copies of a text repeat each other, so none of them keeps a word
     once the text has ``min_words`` words. The name ``_spans`` is reserved.
     """
+    pass_texts_in_small_batches(docs.sparkSession)
     rows = docs.withColumn("_text_id", F.xxhash64(F.col(text)))
     texts = rows.where(F.col(text).isNotNull()).select(
         F.col("_text_id").alias("text_id"), F.col(text).alias("text")

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import time
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -212,7 +213,13 @@ def test_micro_batches_follow_the_size_of_files_and_not_their_number(spark, tmp_
     assert (batches(2 * len(line)), batches(1 << 30)) == (3, 1)
 
 
-@pytest.mark.parametrize("start", [fs.start_window_count_stream])
+@pytest.mark.parametrize(
+    "start",
+    [
+        fs.start_window_count_stream,
+        fs.start_reply_time_stream,
+    ],
+)
 def test_subfolders_share_listing_tasks(spark, tmp_path, start):
     watch = tmp_path / "watch"
     for i in range(60):

@@ -221,6 +221,7 @@ def test_micro_batches_follow_the_size_of_files_and_not_their_number(spark, tmp_
         fs.start_language_count_stream,
         fs.start_quarantine_stream,
         fs.start_tweet_stream,
+        partial(fs.start_tweet_stream, language="es"),
     ],
 )
 def test_subfolders_share_listing_tasks(spark, tmp_path, start):

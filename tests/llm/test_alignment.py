@@ -11,7 +11,9 @@ import sentencepiece
 import tokenizers
 from helpers import data_dir
 
+from tweetsift.llm import alignment
 from tweetsift.llm.alignment import TokenizerPair, align, finished, join_fragments, link_counts, link_strength, parts
+from tweetsift.llm.stages import BATCH_BYTES
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 ODD = [
@@ -114,3 +116,19 @@ def test_joining_is_associative(seed):
 def test_empty_table(spark):
     aligned = align(spark.createDataFrame([], "doc_id long, text string"), TokenizerPair())
     assert link_strength(aligned, link_counts(aligned)).count() == 0
+
+
+def test_long_texts_reach_python_in_small_batches(spark, monkeypatch):
+    """Made-up texts of 100 kB: 100 of them are 10 MB."""
+    spark.conf.unset(BATCH_BYTES)
+    large = spark.sparkContext.accumulator(0)
+    inner = alignment._small
+
+    def small(batch):
+        large.add(batch.nbytes > 2_000_000)
+        return inner(batch)
+
+    monkeypatch.setattr(alignment, "_small", small)
+    docs = spark.range(100, numPartitions=1).selectExpr("id AS doc_id", "repeat('word ', 20000) AS text")
+    assert align(docs, TokenizerPair()).selectExpr("sum(n_a)").first()[0] >= 2_000_000
+    assert large.value == 0

@@ -108,6 +108,17 @@ def test_near_copies_among_documents_with_one_licence_text(spark, monkeypatch):
     assert grouped(df) == order(brute_force(rows, 5))
 
 
+def test_large_groups_keep_about_one_link_a_set(spark):
+    """2,000 sets, each linked with 12 of 30 small ones, and a pair apart."""
+    rng = random.Random(4)
+    links = [(i, b) for i in range(100, 2100) for b in rng.sample(range(30), 12)] + [(9001, 9000)]
+    df = spark.createDataFrame(links, "a long, b long")
+    fewer = near_duplicates._fewer_links(df)
+    assert fewer.count() < 2000 + 30 * 30
+    expected = {i: 0 for i in (*range(30), *range(100, 2100))} | {9000: 9000, 9001: 9000}
+    assert dict(map(tuple, components.components(fewer).collect())) == expected
+
+
 def test_odd_rows(spark):
     rows = [
         (5, None), (4, ""), (3, " \n"), (9, "one two"), (8, "ONE two"), (7, "one two three"),
